@@ -209,8 +209,8 @@ def batch_quality_report(spark, folder):
     return quality.batch_quality(_checked(spark, folder)).orderBy("feed_date")
 
 
-def reference_reject_accounting(spark, folder):
-    return quality.reference_accounting(_checked(spark, folder)).orderBy("feed_date")
+def legacy_reject_accounting(spark, folder):
+    return quality.legacy_accounting(_checked(spark, folder)).orderBy("feed_date")
 
 
 def reject_reason_counts(spark, folder):
@@ -252,11 +252,11 @@ def backfill_bookings(spark, folder):
     return daily_load.backfill(raw, properties, channels, warehouse_for(spark, "backfill", folder))
 
 
-def load_bookings_reference_mode(spark, folder):
+def load_bookings_legacy_gate(spark, folder):
     raw, properties, channels = read_inputs(spark, folder)
     return daily_load.backfill(raw, properties, channels,
-                               warehouse_for(spark, "backfill_reference", folder),
-                               mode="reference")
+                               warehouse_for(spark, "backfill_legacy", folder),
+                               mode="legacy")
 
 
 def load_daily_bookings(spark, folder):

@@ -46,18 +46,35 @@ def _row_bytes(df: DataFrame):
     return total
 
 
-def profile_dimension(dim: DataFrame, key: str) -> DimensionProfile:
-    """One aggregate over the dimension: row count, key uniqueness and byte size."""
-    row = dim.agg(
+def _profile_frame(dim: DataFrame, key: str, name: str) -> DataFrame:
+    return dim.agg(
+        F.lit(name).alias("name"),
         F.count(F.lit(1)).alias("rows"),
         F.count(F.col(key)).alias("keyed"),
         F.count_distinct(F.col(key)).alias("distinct_keys"),
-        F.coalesce(F.sum(_row_bytes(dim)), F.lit(0)).alias("bytes"),
-    ).first()
+        F.coalesce(F.sum(_row_bytes(dim)), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+
+
+def _to_profile(row) -> DimensionProfile:
     return DimensionProfile(int(row["rows"]), int(row["keyed"]),
                             int(row["distinct_keys"]), int(row["bytes"]))
 
 
+def profile_dimension(dim: DataFrame, key: str) -> DimensionProfile:
+    """One aggregate over the dimension: row count, key uniqueness and byte size."""
+    return _to_profile(_profile_frame(dim, key, "dim").first())
+
+
+def profile_dimensions(dims: dict[str, tuple[DataFrame, str]]) -> dict[str, DimensionProfile]:
+    """Profile several dimensions in one job: name -> (frame, key column)."""
+    frames = [_profile_frame(df, key, name) for name, (df, key) in dims.items()]
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    return {r["name"]: _to_profile(r) for r in union.collect()}
+
+
 def require_unique_keys(dim: DataFrame, key: str, name: str,
                         profile: DimensionProfile | None = None) -> DimensionProfile:
     """Profile the dimension and fail clearly if any non-NULL key repeats."""

@@ -17,6 +17,7 @@ from folio.config import DEFAULT_RULES, LoadRules
 from folio.operators.lookup import (
     DimensionProfile,
     attach_dimension,
+    profile_dimensions,
     require_unique_keys,
 )
 from folio.operators.standardize import with_typed
@@ -78,8 +79,12 @@ class Dimensions:
 
     @classmethod
     def prepare(cls, properties: DataFrame, channels: DataFrame) -> "Dimensions":
-        pp = require_unique_keys(properties, "property_id", "properties_dim")
-        cp = require_unique_keys(channels, "channel_id", "booking_channels_dim")
+        profiles = profile_dimensions({"properties_dim": (properties, "property_id"),
+                                       "booking_channels_dim": (channels, "channel_id")})
+        pp = require_unique_keys(properties, "property_id", "properties_dim",
+                                 profiles["properties_dim"])
+        cp = require_unique_keys(channels, "channel_id", "booking_channels_dim",
+                                 profiles["booking_channels_dim"])
         return cls(properties, channels, pp, cp)
 
 
@@ -132,8 +137,8 @@ def batch_quality(checked: DataFrame, by: str = "date",
     )
 
 
-def reference_accounting(checked: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """Per export day, reject counts as the original job computed them.
+def legacy_accounting(checked: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Per export day, reject counts under the legacy accounting.
 
     A NULL status makes its row unknown rather than failed, so a row that
     fails nothing else is counted in the total only; each orphan check is
@@ -167,8 +172,8 @@ def reference_accounting(checked: DataFrame, rules: LoadRules = DEFAULT_RULES) -
     )
 
 
-def reference_quarantine_rows(checked: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """The original job's quarantine: rule failures once, then each orphan check's
+def legacy_quarantine_rows(checked: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The legacy quarantine: rule failures once, then each orphan check's
     rows, so a double orphan appears twice; NULL-status rows appear nowhere."""
     conds = rule_conditions(rules)
     other = conds[REASON_CODES[0]]

@@ -23,7 +23,7 @@ _RULES = ("(booking_id IS NULL OR booking_id = '' OR t_property_id IS NULL "
           "OR t_checkin IS NULL OR t_checkout IS NULL OR t_checkout <= t_checkin)")
 _ALLOWED = "t_status IN ('CONFIRMED', 'CANCELLED', 'MODIFIED', 'NO_SHOW')"
 
-REFERENCE_REJECT_ACCOUNTING_SQL = f"""
+LEGACY_REJECT_ACCOUNTING_SQL = f"""
 SELECT feed_date, total_rows, rule_failures, vanished_rows, property_orphans, channel_orphans,
        rule_failures + property_orphans + channel_orphans AS reference_bad,
        CAST(rule_failures + property_orphans + channel_orphans AS DOUBLE) / total_rows

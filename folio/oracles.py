@@ -15,7 +15,7 @@ _FACT_COLUMNS = ("booking_id, guest_id, property_name, property_type, star_ratin
                  "num_rooms, num_adults, num_children, room_type, check_in_date, check_out_date, "
                  "total_amount, currency, payment_method, booking_timestamp")
 
-_REFERENCE_GATE = f"SELECT feed_date, outcome FROM ({q.REFERENCE_REJECT_ACCOUNTING_SQL})"
+_LEGACY_GATE = f"SELECT feed_date, outcome FROM ({q.LEGACY_REJECT_ACCOUNTING_SQL})"
 _ALL_DAYS_GATE = "SELECT feed_date, 'loaded' AS outcome FROM day_outcomes_strict"
 
 # Fact reports: name -> SQL over relation `fact`.
@@ -65,8 +65,8 @@ def oracle_queries() -> dict[str, str]:
     fact_sql = with_fact(f"SELECT {_FACT_COLUMNS} FROM fact")
     out["backfill_bookings"] = fact_sql
     out["reload_date_range"] = fact_sql
-    out["load_bookings_reference_mode"] = with_fact(
-        f"SELECT {_FACT_COLUMNS} FROM fact", gate_sql=_REFERENCE_GATE)
+    out["load_bookings_legacy_gate"] = with_fact(
+        f"SELECT {_FACT_COLUMNS} FROM fact", gate_sql=_LEGACY_GATE)
     out["load_daily_bookings"] = with_fact(
         f"SELECT {_FACT_COLUMNS} FROM fact_days "
         "WHERE feed_date = (SELECT min(date) FROM booking_feed)")
@@ -79,7 +79,7 @@ def oracle_queries() -> dict[str, str]:
     out["stage_typed_bookings"] = with_fact(q.STAGE_TYPED_BOOKINGS_SQL)
     out["quarantine_rejects"] = with_fact(q.QUARANTINE_REJECTS_SQL)
     out["batch_quality_report"] = with_fact(q.BATCH_QUALITY_REPORT_SQL)
-    out["reference_reject_accounting"] = with_fact(q.REFERENCE_REJECT_ACCOUNTING_SQL)
+    out["legacy_reject_accounting"] = with_fact(q.LEGACY_REJECT_ACCOUNTING_SQL)
     out["reject_reason_counts"] = with_fact(q.REJECT_REASON_COUNTS_SQL)
     out["unknown_dimension_keys"] = with_fact(q.UNKNOWN_DIMENSION_KEYS_SQL)
     out["duplicate_dimension_keys"] = q.DUPLICATE_DIMENSION_KEYS_SQL

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT_RULES, LoadRules
-from folio.operators.quality import Dimensions, check_feed, quarantine_rows, reference_quarantine_rows
+from folio.operators.quality import Dimensions, check_feed, quarantine_rows, legacy_quarantine_rows
 from folio.plans.fact import GatedLoad, gate
 from folio.schemas import FACT_COLUMNS, FACT_SCHEMA
 
@@ -108,7 +108,7 @@ def load_days(raw: DataFrame, properties: DataFrame, channels: DataFrame,
     checked = check_feed(raw, dims, rules)
     load = gate(checked, rules, "date", mode)
     rejects = (quarantine_rows(checked) if mode == "strict"
-               else reference_quarantine_rows(checked, rules))
+               else legacy_quarantine_rows(checked, rules))
     publish(load, warehouse, rejects)
     return load
 

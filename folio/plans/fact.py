@@ -21,7 +21,7 @@ from folio.operators.quality import (
     batch_quality,
     check_feed,
     is_accepted,
-    reference_accounting,
+    legacy_accounting,
 )
 
 
@@ -46,17 +46,17 @@ def gate(checked: DataFrame, rules: LoadRules = DEFAULT_RULES, by: str = "date",
          mode: str = "strict") -> GatedLoad:
     """Count every batch, decide its outcome and keep accepted rows of loaded batches.
 
-    mode="strict" counts each rejected line once; mode="reference" gates on
-    the original job's counts (NULL-status rows vanish, double orphans count
-    twice). Accepted rows are the same in both modes.
+    mode="strict" counts each rejected line once; mode="legacy" gates on the
+    legacy counts (NULL-status rows vanish, double orphans count twice).
+    Accepted rows are the same in both modes.
     """
     if mode == "strict":
         audit = batch_quality(checked, by, rules).orderBy("feed_date").collect()
         outcomes = {r["feed_date"]: r["outcome"] for r in audit}
-    elif mode == "reference":
+    elif mode == "legacy":
         if by != "date":
-            raise ValueError("reference accounting is defined per export day")
-        ref = reference_accounting(checked, rules).orderBy("feed_date").collect()
+            raise ValueError("legacy accounting is defined per export day")
+        ref = legacy_accounting(checked, rules).orderBy("feed_date").collect()
         outcomes = {r["feed_date"]: r["outcome"] for r in ref}
         audit = batch_quality(checked, by, rules).orderBy("feed_date").collect()
     else:
