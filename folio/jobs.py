@@ -180,10 +180,12 @@ def approx_top_properties(spark, folder):
 
 # Feed quality -------------------------------------------------------------------
 
-def _checked(spark, folder):
+def _checked(spark, folder, enrich: bool = False):
+    """Every raw line with its reasons. Without enrichment only key membership
+    is looked up, so these reports also run when a dimension repeats a key."""
     raw, properties, channels = read_inputs(spark, folder)
-    dims = quality.Dimensions.prepare(properties, channels)
-    return quality.check_feed(raw, dims, DEFAULT_RULES)
+    dims = quality.Dimensions.prepare(properties, channels, require_unique=enrich)
+    return quality.check_feed(raw, dims, DEFAULT_RULES, enrich=enrich)
 
 
 def stage_typed_bookings(spark, folder):
@@ -224,13 +226,8 @@ def duplicate_dimension_keys(spark, folder):
 
 def unknown_dimension_keys(spark, folder):
     raw, properties, channels = read_inputs(spark, folder)
-    # Profiling only measures the dimensions here: repeated keys do not
-    # change which ids are unknown.
-    from folio.operators.lookup import profile_dimension
-
-    dims = quality.Dimensions(properties, channels,
-                              profile_dimension(properties, "property_id"),
-                              profile_dimension(channels, "channel_id"))
+    # Repeated keys do not change which ids are unknown, so they are allowed here.
+    dims = quality.Dimensions.prepare(properties, channels, require_unique=False)
     return quality.unknown_dimension_keys(with_typed(raw), dims).orderBy("dimension", "key_value")
 
 
@@ -240,7 +237,7 @@ def late_booking_rows(spark, folder):
 
 
 def oversized_fact_values(spark, folder):
-    checked = _checked(spark, folder)
+    checked = _checked(spark, folder, enrich=True)
     accepted = to_fact(checked.filter(quality.is_accepted()))
     return quality.oversized_values(accepted, FACT_WIDTHS).orderBy("feed_date", "column_name")
 

@@ -78,28 +78,40 @@ class Dimensions:
     channel_profile: DimensionProfile
 
     @classmethod
-    def prepare(cls, properties: DataFrame, channels: DataFrame) -> "Dimensions":
+    def prepare(cls, properties: DataFrame, channels: DataFrame,
+                require_unique: bool = True) -> "Dimensions":
+        """Profile both dimensions in one job; by default fail on a repeated key,
+        since enriching with such a dimension would multiply fact rows."""
         profiles = profile_dimensions({"properties_dim": (properties, "property_id"),
                                        "booking_channels_dim": (channels, "channel_id")})
-        pp = require_unique_keys(properties, "property_id", "properties_dim",
-                                 profiles["properties_dim"])
-        cp = require_unique_keys(channels, "channel_id", "booking_channels_dim",
-                                 profiles["booking_channels_dim"])
+        pp, cp = profiles["properties_dim"], profiles["booking_channels_dim"]
+        if require_unique:
+            require_unique_keys(properties, "property_id", "properties_dim", pp)
+            require_unique_keys(channels, "channel_id", "booking_channels_dim", cp)
         return cls(properties, channels, pp, cp)
 
 
-def check_feed(raw: DataFrame, dims: Dimensions, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+def check_feed(raw: DataFrame, dims: Dimensions, rules: LoadRules = DEFAULT_RULES,
+               enrich: bool = True) -> DataFrame:
     """Raw text, typed values, dimension attributes and `reasons` for every line.
 
-    An empty `reasons` array means the line is accepted.
+    An empty `reasons` array means the line is accepted. With enrich=False
+    only key membership is looked up (against distinct keys), so checks that
+    need no attributes work even when a dimension repeats a key.
     """
     typed = with_typed(raw)
+    props, chans = dims.properties, dims.channels
+    prop_attrs, chan_attrs = PROPERTY_ATTRIBUTES, CHANNEL_ATTRIBUTES
+    if not enrich:
+        props = props.select("property_id").distinct()
+        chans = chans.select("channel_id").distinct()
+        prop_attrs, chan_attrs = [], []
     joined = attach_dimension(
-        typed, dims.properties, "t_property_id", "property_id", PROPERTY_ATTRIBUTES,
+        typed, props, "t_property_id", "property_id", prop_attrs,
         PROPERTY_FOUND, dims.property_profile, rules.broadcast_limit_bytes, rules.hot_key_share,
     )
     joined = attach_dimension(
-        joined, dims.channels, "t_channel_id", "channel_id", CHANNEL_ATTRIBUTES,
+        joined, chans, "t_channel_id", "channel_id", chan_attrs,
         CHANNEL_FOUND, dims.channel_profile, rules.broadcast_limit_bytes, rules.hot_key_share,
     )
     return joined.withColumn("reasons", reasons_column(rules))

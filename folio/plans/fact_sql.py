@@ -51,8 +51,17 @@ FROM (
                  THEN TRY_CAST(created_at AS TIMESTAMP) END AS t_created_at
         FROM booking_feed f
     ) t
-    LEFT JOIN properties_dim p ON p.property_id = t.t_property_id
-    LEFT JOIN booking_channels_dim c ON c.channel_id = t.t_channel_id
+    LEFT JOIN (SELECT property_id, any_value(property_name) AS property_name,
+                      any_value(property_type) AS property_type,
+                      any_value(star_rating) AS star_rating, any_value(chain_name) AS chain_name,
+                      any_value(city) AS city, any_value(country) AS country,
+                      any_value(country_code) AS country_code
+               FROM properties_dim WHERE property_id IS NOT NULL GROUP BY property_id) p
+           ON p.property_id = t.t_property_id
+    LEFT JOIN (SELECT channel_id, any_value(channel_name) AS channel_name,
+                      any_value(channel_type) AS channel_type
+               FROM booking_channels_dim WHERE channel_id IS NOT NULL GROUP BY channel_id) c
+           ON c.channel_id = t.t_channel_id
 )
 """
 
