@@ -77,18 +77,23 @@ def default_warehouse(spark: SparkSession, job: str) -> str:
     return posixpath.join(base.rstrip("/"), "folio", _SAFE.sub("_", job))
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """Shared folder for lineage cuts: the session's checkpoint directory.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder for lineage cuts.
 
-    Raises if the session names none; tests and local runs set one.
+    Uses the folder the session names (`spark.checkpoint.dir`); only when it
+    names none is one set under the warehouse directory, which is shared
+    storage on a cluster.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    return path
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or posixpath.join(
+        spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "folio", "_checkpoints")
+    sc.setCheckpointDir(target)
+    return sc.getCheckpointDir()
 
 
 __all__ = ["FEED_SCHEMA", "read_table", "read_feed_table", "read_properties", "read_channels",
-           "read_inputs", "read_feed_csv", "default_warehouse", "scratch_root", "table_path"]
+           "read_inputs", "read_feed_csv", "default_warehouse", "ensure_checkpoint_dir", "table_path"]

@@ -103,3 +103,42 @@ def test_dashboard_refresh_counts(spark, inputs, tmp_path):
     assert len(counts) == 16 and counts["fact_row_count"] == 1
     assert export.read_dataset(spark, str(tmp_path / "datasets"), "top_cities").count() \
         == counts["top_cities"]
+
+
+def test_transitions_across_ranges_match_window(spark):
+    """Many events of one booking split over several ranges give the same pairs
+    as ordering each booking's events in one window."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from folio.schemas import FACT_SCHEMA
+
+    statuses = ["CONFIRMED", "MODIFIED", "CANCELLED", "CONFIRMED", "NO_SHOW"]
+    rows = []
+    for i in range(400):
+        bid = " " if i % 3 else f"BK{i % 7}"
+        row = {f.name: None for f in FACT_SCHEMA.fields}
+        row.update(booking_id=bid, booking_status=statuses[i % 5],
+                   booking_timestamp=dt.datetime(2026, 1, 1) + dt.timedelta(minutes=i // 2),
+                   total_amount=Decimal("10.00"), check_in_date=dt.date(2026, 2, 1),
+                   check_out_date=dt.date(2026, 2, 2))
+        rows.append(tuple(row[f.name] for f in FACT_SCHEMA.fields))
+    fact = spark.createDataFrame(rows, FACT_SCHEMA).repartition(4)
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted(map(tuple, latest_ops.status_transitions(fact).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    w = Window.partitionBy("booking_id").orderBy(
+        "booking_timestamp", latest_ops.status_rank("booking_status"), "total_amount")
+    prev = fact.withColumn("from_status", F.lag("booking_status").over(w))
+    expected = sorted(map(tuple, prev.filter(F.col("from_status").isNotNull())
+                          .groupBy("from_status", F.col("booking_status").alias("to_status"))
+                          .agg(F.count(F.lit(1)).alias("transitions"),
+                               F.count_distinct("booking_id").alias("bookings")).collect()))
+    assert got == expected
