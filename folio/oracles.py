@@ -7,7 +7,7 @@ Approximate reports have no entry: their answers are not fixed.
 from __future__ import annotations
 
 from folio.operators import quality_sql as q
-from folio.plans.fact_sql import with_fact
+from folio.plans.fact_sql import with_fact, with_file_gate
 from folio.reports import events_sql as e
 
 _FACT_COLUMNS = ("booking_id, guest_id, property_name, property_type, star_rating, chain_name, "
@@ -60,6 +60,16 @@ DASHBOARD_DATASETS = [
 ]
 
 
+# One arrival per landed file from its notices.
+ARRIVALS_SQL = """
+SELECT file_name, min(feed_date) AS feed_date, min(object_key) AS object_key,
+       min(landed_at) AS first_landed_at, count(*) AS notices,
+       CAST(datediff('day', strptime(min(feed_date), '%Y%m%d')::DATE + 1,
+                     CAST(min(landed_at) AS DATE)) AS INTEGER) AS days_late
+FROM feed_arrivals GROUP BY file_name
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     out = {name: with_fact(sql) for name, sql in FACT_REPORTS.items()}
     fact_sql = with_fact(f"SELECT {_FACT_COLUMNS} FROM fact")
@@ -73,9 +83,12 @@ def oracle_queries() -> dict[str, str]:
     out["partitioned_fact_export"] = with_fact(
         f"SELECT {_FACT_COLUMNS}, CAST(booking_timestamp AS DATE) AS booking_date FROM fact")
     out["merge_latest_booking_daily"] = out["latest_booking_state"]
-    out["stream_daily_bookings"] = out["daily_bookings"]
-    out["stream_channel_mix"] = out["channel_mix"]
-    out["stream_latest_booking"] = out["latest_booking_state"]
+    out["ingest_booking_files"] = with_file_gate(f"SELECT {_FACT_COLUMNS} FROM fact")
+    out["stream_quality_by_file"] = with_file_gate("SELECT * FROM file_outcomes")
+    out["stream_daily_bookings"] = with_file_gate(e.DAILY_BOOKINGS_SQL)
+    out["stream_channel_mix"] = with_file_gate(e.CHANNEL_MIX_SQL)
+    out["stream_latest_booking"] = with_file_gate(e.LATEST_BOOKING_STATE_SQL)
+    out["dedupe_arrival_notices"] = ARRIVALS_SQL
     out["stage_typed_bookings"] = with_fact(q.STAGE_TYPED_BOOKINGS_SQL)
     out["quarantine_rejects"] = with_fact(q.QUARANTINE_REJECTS_SQL)
     out["batch_quality_report"] = with_fact(q.BATCH_QUALITY_REPORT_SQL)

@@ -113,3 +113,29 @@ def with_fact(body: str, gate_sql: str = "SELECT feed_date, outcome FROM day_out
         "fact AS (SELECT * EXCLUDE (feed_date) FROM fact_days)\n"
         f"SELECT * FROM ({body})"
     )
+
+
+# Per landed file: rows, rejected rows, ratio and gate outcome (relation `checked`).
+FILE_OUTCOMES_SQL = r"""
+SELECT file_name, min(date) AS feed_date, count(*) AS total_rows,
+       count(*) - count(*) FILTER (WHERE rejected) AS good_rows,
+       count(*) FILTER (WHERE rejected) AS bad_rows,
+       CAST(count(*) FILTER (WHERE rejected) AS DOUBLE) / count(*) AS bad_ratio,
+       CASE WHEN CAST(count(*) FILTER (WHERE rejected) AS DOUBLE) / count(*) > 0.05
+            THEN 'halted' ELSE 'loaded' END AS outcome
+FROM checked GROUP BY file_name
+"""
+
+
+def with_file_gate(body: str) -> str:
+    """Like with_fact, but each landed file is gated on its own (`file_outcomes`)."""
+    return (
+        f"WITH checked AS ({CHECKED_BOOKINGS_SQL}),\n"
+        f"file_outcomes AS ({FILE_OUTCOMES_SQL}),\n"
+        "day_outcomes AS (SELECT date AS feed_date, 'loaded' AS outcome "
+        "FROM checked GROUP BY date),\n"
+        f"fact_days AS ({BOOKING_FACT_SQL} AND file_name IN "
+        "(SELECT file_name FROM file_outcomes WHERE outcome = 'loaded')),\n"
+        "fact AS (SELECT * EXCLUDE (feed_date) FROM fact_days)\n"
+        f"SELECT * FROM ({body})"
+    )
