@@ -68,6 +68,16 @@ def reasons_column(rules: LoadRules = DEFAULT_RULES) -> Column:
     return F.array_compact(F.array(*[F.when(conds[c], F.lit(c)) for c in REASON_CODES]))
 
 
+def accepted_column(rules: LoadRules = DEFAULT_RULES) -> Column:
+    """True when no check fails: the same verdict as an empty `reasons`, as a
+    plain boolean that stays in generated code."""
+    conds = rule_conditions(rules)
+    failed = conds[REASON_CODES[0]]
+    for c in REASON_CODES[1:]:
+        failed = failed | conds[c]
+    return ~failed
+
+
 @dataclass(frozen=True)
 class Dimensions:
     """The two dimensions, checked for repeated keys and measured once."""
@@ -114,11 +124,12 @@ def check_feed(raw: DataFrame, dims: Dimensions, rules: LoadRules = DEFAULT_RULE
         joined, chans, "t_channel_id", "channel_id", chan_attrs,
         CHANNEL_FOUND, dims.channel_profile, rules.broadcast_limit_bytes, rules.hot_key_share,
     )
-    return joined.withColumn("reasons", reasons_column(rules))
+    return joined.withColumns({"reasons": reasons_column(rules),
+                               "accepted": accepted_column(rules)})
 
 
 def is_accepted() -> Column:
-    return F.size(F.col("reasons")) == F.lit(0)
+    return F.col("accepted")
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:

@@ -49,23 +49,26 @@ def read_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
 def read_feed_csv(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
     """The landed export files under `root/date=yyyyMMdd/*.csv`, all columns as text.
 
-    Columns are bound by the header's names; `date` comes from the folder and
+    Columns are bound by the header's names (every value is read as text,
+    nothing is inferred); a file whose header differs from the others fails
+    the read instead of shifting columns. `date` comes from the folder and
     `file_name` from the file. With `dates`, only those days' folders are
     listed and read.
     """
-    reader = (spark.read.option("header", True).option("enforceSchema", False)
-              .option("mode", "FAILFAST"))
-    from folio.schemas import FEED_FILE_SCHEMA
-
-    if dates:
-        paths = [posixpath.join(root.rstrip("/"), f"date={d}") for d in dates]
-        df = reader.schema(FEED_FILE_SCHEMA).option("basePath", root).csv(paths)
-        df = df.withColumn("date", F.regexp_extract(F.input_file_name(), r"date=([^/]+)/", 1))
-    else:
-        df = reader.schema(FEED_FILE_SCHEMA).csv(root)
-        df = df.withColumn("date", F.regexp_extract(F.input_file_name(), r"date=([^/]+)/", 1))
-    df = df.withColumn("file_name", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-    return df.select(*FEED_COLUMNS)
+    from folio.schemas import FEED_FILE_COLUMNS
+
+    reader = (spark.read.option("header", True).option("inferSchema", False)
+              .option("enforceSchema", False).option("mode", "FAILFAST")
+              .option("basePath", root))
+    paths = ([posixpath.join(root.rstrip("/"), f"date={d}") for d in dates] if dates
+             else [root])
+    df = reader.csv(paths)
+    path = F.col("_metadata.file_path")
+    return df.select(
+        *[F.col(f"`{c}`").cast("string").alias(c) for c in FEED_FILE_COLUMNS],
+        F.regexp_extract(path, r"date=([^/]+)/[^/]*$", 1).alias("date"),
+        F.col("_metadata.file_name").alias("file_name"),
+    )
 
 
 _SAFE = re.compile(r"[^A-Za-z0-9_.-]+")
