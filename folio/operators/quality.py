@@ -70,12 +70,17 @@ def reasons_column(rules: LoadRules = DEFAULT_RULES) -> Column:
 
 def accepted_column(rules: LoadRules = DEFAULT_RULES) -> Column:
     """True when no check fails: the same verdict as an empty `reasons`, as a
-    plain boolean that stays in generated code."""
+    plain boolean that stays in generated code.
+
+    Written as one CASE expression on purpose: a bare conjunction would be
+    split and its parts pushed below the dimension joins, where each part
+    re-types the raw text it reads, typing most rows twice.
+    """
     conds = rule_conditions(rules)
     failed = conds[REASON_CODES[0]]
     for c in REASON_CODES[1:]:
         failed = failed | conds[c]
-    return ~failed
+    return F.when(failed, F.lit(False)).otherwise(F.lit(True))
 
 
 @dataclass(frozen=True)
