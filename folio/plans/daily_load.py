@@ -28,6 +28,16 @@ from folio.plans.fact import GatedLoad, gate
 from folio.schemas import FACT_COLUMNS, FACT_SCHEMA
 
 
+# Raw text is written exactly: no trimming, RFC 4180 quote doubling.
+CSV_WRITE_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 class BatchHalted(RuntimeError):
     """A batch's rejected share is above the threshold; nothing was published."""
 
@@ -78,7 +88,7 @@ def write_quarantine(rejects: DataFrame, path: str) -> None:
         F.concat_ws("|", "reasons").alias("reasons"),
         F.col("date").alias("feed_date"),
     )
-    _overwrite_partitions(out, path, "feed_date", "csv", header=True)
+    _overwrite_partitions(out, path, "feed_date", "csv", **CSV_WRITE_OPTIONS)
 
 
 def write_audit(load: GatedLoad, path: str) -> None:

@@ -142,3 +142,15 @@ def test_transitions_across_ranges_match_window(spark):
                           .agg(F.count(F.lit(1)).alias("transitions"),
                                F.count_distinct("booking_id").alias("bookings")).collect()))
     assert got == expected
+
+
+def test_quarantine_csv_keeps_raw_text(spark, tmp_path):
+    rows = [line(booking_id="BKQ1", room_type=" Suite ", amount="1,200.00"),
+            line(booking_id="BKQ2", status=' "quoted", status ')]
+    wh = daily_load.Warehouse(str(tmp_path / "wh"))
+    daily_load.load_days(feed(spark, rows), properties(spark), channels(spark), wh)
+    back = (spark.read.option("header", True).option("escape", '"')
+            .csv(wh.quarantine).orderBy("booking_id").collect())
+    assert [(r["room_type"], r["amount"], r["status"], r["reasons"]) for r in back] == [
+        (" Suite ", "1,200.00", "CONFIRMED", "bad_amount"),
+        ("Standard", "100.00", ' "quoted", status ', "bad_status")]
