@@ -144,6 +144,10 @@ def confirmed_then_cancelled(spark, folder):
     return events.confirmed_then_cancelled(fact(spark, folder))
 
 
+def cancellation_lead_time(spark, folder):
+    return events.cancellation_lead_time(fact(spark, folder))
+
+
 def latest_booking_state(spark, folder):
     """Latest event per booking, written as its own table beside the fact."""
     state = latest_ops.latest_booking_state(fact(spark, folder))

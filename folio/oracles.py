@@ -48,6 +48,7 @@ FACT_REPORTS = {
     "latest_booking_state": e.LATEST_BOOKING_STATE_SQL,
     "current_status_breakdown": e.CURRENT_STATUS_BREAKDOWN_SQL,
     "status_transition_counts": e.STATUS_TRANSITION_COUNTS_SQL,
+    "cancellation_lead_time": e.CANCELLATION_LEAD_TIME_SQL,
 }
 
 # Datasets written by the dashboard refresh, in refresh order.

@@ -371,7 +371,34 @@ def confirmed_then_cancelled(fact: DataFrame) -> DataFrame:
             .orderBy(F.col("channel_type").asc_nulls_last()))
 
 
+def cancellation_lead_time(fact: DataFrame) -> DataFrame:
+    """How long confirmed bookings stay before they are cancelled, per channel type.
+
+    A booking counts when its latest cancelled event comes after its first
+    confirmed event; days run from the calendar day of that confirmation to
+    the day of that cancellation, and the booking is placed under the channel
+    type of its first confirmed event. Both are found by one aggregate per
+    booking, which combines map-side.
+    """
+    ts = F.col("booking_timestamp")
+    first = F.struct(ts.alias("ts"), F.col("channel_type").alias("channel_type"))
+    per_booking = (fact.filter(F.col("booking_id").isNotNull()).groupBy("booking_id").agg(
+        F.min(F.when(is_confirmed() & ts.isNotNull(), first)).alias("first_confirmed"),
+        F.max(F.when(is_cancelled(), ts)).alias("last_cancelled"))
+        .filter(F.col("first_confirmed.ts") < F.col("last_cancelled")))
+    days = F.datediff(F.to_date("last_cancelled"), F.to_date("first_confirmed.ts"))
+    return (per_booking.select(F.col("first_confirmed.channel_type").alias("channel_type"),
+                               days.alias("days"))
+            .groupBy("channel_type").agg(
+                F.count(F.lit(1)).alias("cancelled_bookings"),
+                F.avg("days").alias("average_days_to_cancel"),
+                F.max("days").alias("max_days_to_cancel"),
+                F.count_if(F.col("days") <= 7).alias("cancelled_within_7_days"))
+            .orderBy(F.col("channel_type").asc_nulls_last()))
+
+
 __all__ = [
+    "cancellation_lead_time",
     "LEAD_TIME_BUCKETS",
     "fact_row_count", "status_breakdown", "confirmed_kpis", "cancellation_rate",
     "daily_bookings", "daily_revenue", "top_cities", "channel_mix",

@@ -265,3 +265,24 @@ FROM (SELECT booking_id,
 WHERE from_status IS NOT NULL
 GROUP BY from_status, to_status ORDER BY transitions DESC, from_status, to_status
 """
+
+CANCELLATION_LEAD_TIME_SQL = f"""
+WITH b AS (
+    SELECT booking_id,
+           arg_min(channel_type, booking_timestamp) FILTER (
+               WHERE {_CONFIRMED} AND booking_timestamp IS NOT NULL) AS channel_type,
+           min(booking_timestamp) FILTER (
+               WHERE {_CONFIRMED} AND booking_timestamp IS NOT NULL) AS first_confirmed,
+           max(booking_timestamp) FILTER (WHERE {_CANCELLED}) AS last_cancelled
+    FROM fact WHERE booking_id IS NOT NULL GROUP BY booking_id)
+SELECT channel_type, count(*) AS cancelled_bookings,
+       avg(datediff('day', CAST(first_confirmed AS DATE), CAST(last_cancelled AS DATE)))
+           AS average_days_to_cancel,
+       CAST(max(datediff('day', CAST(first_confirmed AS DATE), CAST(last_cancelled AS DATE)))
+            AS INTEGER) AS max_days_to_cancel,
+       count(*) FILTER (WHERE datediff('day', CAST(first_confirmed AS DATE),
+                                       CAST(last_cancelled AS DATE)) <= 7)
+           AS cancelled_within_7_days
+FROM b WHERE first_confirmed < last_cancelled
+GROUP BY channel_type ORDER BY channel_type NULLS LAST
+"""
