@@ -276,3 +276,18 @@ def reload_date_range(spark, folder):
     daily_load.backfill(raw, properties, channels, wh)
     span = raw.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
     return daily_load.reload_date_range(raw, properties, channels, span["a"], span["b"], wh)
+
+
+def copy_fact_to_warehouse(spark, folder):
+    """Backfill, then copy every loaded day into a reporting table that declares
+    the fact's widths; returns the table's rows read back."""
+    from folio.plans.warehouse_copy import copy_fact_days
+    from folio.sources import catalog
+
+    raw, properties, channels = read_inputs(spark, folder)
+    wh = warehouse_for(spark, "warehouse_copy", folder)
+    daily_load.backfill(raw, properties, channels, wh)
+    spark.sql("CREATE DATABASE IF NOT EXISTS folio_reporting")
+    table = f"folio_reporting.{_run_name('booking_fact', folder)}"
+    copy_fact_days(spark, daily_load.read_fact_days(spark, wh), table, wh.path("reporting_fact"))
+    return catalog.scan_fact(spark, table)

@@ -76,6 +76,7 @@ def oracle_queries() -> dict[str, str]:
     fact_sql = with_fact(f"SELECT {_FACT_COLUMNS} FROM fact")
     out["backfill_bookings"] = fact_sql
     out["reload_date_range"] = fact_sql
+    out["copy_fact_to_warehouse"] = fact_sql
     out["load_bookings_legacy_gate"] = with_fact(
         f"SELECT {_FACT_COLUMNS} FROM fact", gate_sql=_LEGACY_GATE)
     out["load_daily_bookings"] = with_fact(

@@ -123,18 +123,28 @@ def load_days(raw: DataFrame, properties: DataFrame, channels: DataFrame,
     return load
 
 
-def read_fact(spark: SparkSession, warehouse: Warehouse, days: list[str] | None = None) -> DataFrame:
+def read_fact_days(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The stored fact's 22 columns plus the export day each row was loaded with."""
+    fact = read_fact(spark, warehouse, with_feed_date=True)
+    return fact
+
+
+def read_fact(spark: SparkSession, warehouse: Warehouse, days: list[str] | None = None,
+              with_feed_date: bool = False) -> DataFrame:
     """The stored fact's 22 columns, optionally only the given export days."""
     try:
         df = spark.read.parquet(warehouse.fact)
     except Exception as exc:  # no day loaded yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], FACT_SCHEMA)
+            empty = spark.createDataFrame([], FACT_SCHEMA)
+            return empty.withColumn("feed_date", F.lit(None).cast("string")) \
+                if with_feed_date else empty
         raise
     df = df.withColumn("feed_date", F.col("feed_date").cast("string"))
     if days is not None:
         df = df.filter(F.col("feed_date").isin(days))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields])
+    extra = [F.col("feed_date")] if with_feed_date else []
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields], *extra)
 
 
 def load_daily_bookings(raw: DataFrame, properties: DataFrame, channels: DataFrame,

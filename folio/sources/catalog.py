@@ -40,11 +40,22 @@ def create_star_schema(spark: SparkSession, database: str, location: str | None
     ensure_fact_table(spark, f"{database}.{FACT_TABLE}")
 
 
-def ensure_fact_table(spark: SparkSession, table: str) -> None:
-    """Create the fact table, partitioned by export day, if it does not exist."""
+def ensure_fact_table(spark: SparkSession, table: str, location: str | None = None) -> None:
+    """Create the fact table, partitioned by export day, if it does not exist.
+
+    With a location the table is external: registering it again in a new
+    session finds the days already stored there.
+    """
+    where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} "
               f"({ddl(FACT_SCHEMA, FACT_WIDTHS)}, `feed_date` STRING) "
-              "USING parquet PARTITIONED BY (feed_date)")
+              f"USING parquet PARTITIONED BY (feed_date){where}")
+    if location:
+        try:
+            spark.sql(f"MSCK REPAIR TABLE {_quote(table)}")
+        except Exception as exc:  # a new location holds no days yet
+            if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+                raise
 
 
 def insert_fact_days(fact_days: DataFrame, table: str) -> None:

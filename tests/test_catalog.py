@@ -35,3 +35,23 @@ def test_over_long_value_fails_the_insert(spark, tmp_path):
         catalog.insert_fact_days(long_id, table)
     assert [r["booking_id"] for r in catalog.scan_fact(spark, table).collect()] == \
         ["BK000000000001"]
+
+
+def test_copy_days_skips_oversized_day_and_replaces(spark, tmp_path):
+    from folio.plans.warehouse_copy import copy_fact_days
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS folio_test_copy")
+    table, location = "folio_test_copy.booking_fact", str(tmp_path / "booking_fact")
+    rows = [line(booking_id=f"BK{i:012d}") for i in range(3)]
+    rows += [line(booking_id="B" * 21, date="20260102"),
+             line(booking_id="BK000000000009", date="20260102")]
+    fact = build_fact(feed(spark, rows), properties(spark), channels(spark)).fact
+    report = {r["feed_date"]: r["copied"] for r in copy_fact_days(spark, fact, table, location)
+              .collect()}
+    assert report == {"20260101": True, "20260102": False}
+    copy_fact_days(spark, fact, table, location)
+    assert catalog.scan_fact(spark, table).count() == 3
+    # A new registration of the same location finds the copied days.
+    spark.sql(f"DROP TABLE {table}")
+    catalog.ensure_fact_table(spark, table, location)
+    assert catalog.scan_fact(spark, table).count() == 3
