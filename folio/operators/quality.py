@@ -165,7 +165,8 @@ def batch_quality(checked: DataFrame, by: str = "date",
     )
 
 
-def legacy_accounting(checked: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+def legacy_accounting(checked: DataFrame, rules: LoadRules = DEFAULT_RULES,
+                      with_strict_counts: bool = False) -> DataFrame:
     """Per export day, reject counts under the legacy accounting.
 
     A NULL status makes its row unknown rather than failed, so a row that
@@ -188,6 +189,7 @@ def legacy_accounting(checked: DataFrame, rules: LoadRules = DEFAULT_RULES) -> D
         F.count_if(vanished).alias("vanished_rows"),
         F.count_if(passes & conds["unknown_property"]).alias("property_orphans"),
         F.count_if(passes & conds["unknown_channel"]).alias("channel_orphans"),
+        *([F.count_if(~is_accepted()).alias("bad_rows")] if with_strict_counts else []),
     )
     bad = F.col("rule_failures") + F.col("property_orphans") + F.col("channel_orphans")
     ratio = (bad / F.col("total_rows")).cast("double")
@@ -197,6 +199,7 @@ def legacy_accounting(checked: DataFrame, rules: LoadRules = DEFAULT_RULES) -> D
         bad.alias("reference_bad"),
         ratio.alias("reference_ratio"),
         outcome(ratio, rules.reject_threshold).alias("outcome"),
+        *(["bad_rows"] if with_strict_counts else []),
     )
 
 

@@ -16,6 +16,7 @@ is replaced by an empty one.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ from folio.plans.fact import GatedLoad, gate
 from folio.schemas import FACT_COLUMNS, FACT_SCHEMA
 
 
+log = logging.getLogger(__name__)
+
 # Raw text is written exactly: no trimming, RFC 4180 quote doubling.
 CSV_WRITE_OPTIONS = {
     "header": True,
@@ -120,6 +123,8 @@ def load_days(raw: DataFrame, properties: DataFrame, channels: DataFrame,
     rejects = (quarantine_rows(checked) if mode == "strict"
                else legacy_quarantine_rows(checked, rules))
     publish(load, warehouse, rejects)
+    for notice in load.halt_notices(rules.reject_threshold):
+        log.warning(notice)
     return load
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT_RULES, LoadRules
@@ -25,6 +25,9 @@ from folio.operators.quality import (
 )
 
 
+AUDIT_COLUMNS = ["feed_date", "total_rows", "good_rows", "bad_rows", "bad_ratio", "outcome"]
+
+
 @dataclass
 class GatedLoad:
     """Checked rows, one audit row per batch and the rows that may be published."""
@@ -35,6 +38,15 @@ class GatedLoad:
     halted_batches: list[str]
     fact: DataFrame  # fact columns plus feed_date
 
+    def halt_notices(self, threshold: float) -> list[str]:
+        """One failure notice per halted batch, naming its counts, ratio and threshold."""
+        out = []
+        for r in self.audit:
+            if r["feed_date"] in self.halted_batches:
+                out.append(f"batch {r['feed_date']} halted: {r['bad_rows']} of {r['total_rows']} "
+                           f"rows rejected (ratio {r['bad_ratio']:.4f}, threshold {threshold})")
+        return out
+
     def audit_frame(self) -> DataFrame:
         from folio.schemas import AUDIT_SCHEMA
 
@@ -56,9 +68,17 @@ def gate(checked: DataFrame, rules: LoadRules = DEFAULT_RULES, by: str = "date",
     elif mode == "legacy":
         if by != "date":
             raise ValueError("legacy accounting is defined per export day")
-        ref = legacy_accounting(checked, rules).orderBy("feed_date").collect()
-        outcomes = {r["feed_date"]: r["outcome"] for r in ref}
-        audit = batch_quality(checked, by, rules).orderBy("feed_date").collect()
+        # Both accountings come from one aggregate over the checked rows.
+        both = legacy_accounting(checked, rules, with_strict_counts=True) \
+            .orderBy("feed_date").collect()
+        outcomes = {r["feed_date"]: r["outcome"] for r in both}
+        audit = []
+        for r in both:
+            ratio = r["bad_rows"] / r["total_rows"]
+            audit.append(Row(feed_date=r["feed_date"], total_rows=r["total_rows"],
+                             good_rows=r["total_rows"] - r["bad_rows"], bad_rows=r["bad_rows"],
+                             bad_ratio=ratio,
+                             outcome="halted" if ratio > rules.reject_threshold else "loaded"))
     else:
         raise ValueError(f"unknown accounting mode {mode!r}")
     loaded = sorted(b for b, o in outcomes.items() if o == "loaded")

@@ -43,3 +43,39 @@ def F_size(df):
     from pyspark.sql import functions as F
 
     return F.size(df["reasons"])
+
+
+events = st.lists(st.tuples(
+    st.sampled_from(["BK1", "BK2", " "]),
+    st.sampled_from(["CONFIRMED", "MODIFIED", "CANCELLED", "NO_SHOW"]),
+    st.one_of(st.none(), st.integers(0, 5)),          # hour of the event, or no time
+    st.sampled_from(["10.00", "12.50"]),
+    st.integers(0, 2),                                # the day the event is loaded
+), min_size=1, max_size=25)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events)
+def test_merging_days_equals_recomputing(spark, data):
+    import datetime as dt
+    from decimal import Decimal
+
+    from folio.operators import latest as latest_ops
+    from folio.schemas import FACT_SCHEMA
+
+    def fact(rows):
+        out = []
+        for bid, status, hour, amount, _ in rows:
+            row = {f.name: None for f in FACT_SCHEMA.fields}
+            row.update(booking_id=bid, booking_status=status, total_amount=Decimal(amount),
+                       booking_timestamp=None if hour is None else dt.datetime(2026, 1, 1, hour),
+                       check_in_date=dt.date(2026, 2, 1), check_out_date=dt.date(2026, 2, 3),
+                       guest_id=7)
+            out.append(tuple(row[f.name] for f in FACT_SCHEMA.fields))
+        return spark.createDataFrame(out, FACT_SCHEMA)
+
+    state = latest_ops.latest_booking_state(fact([]))
+    for day in range(3):
+        state = latest_ops.merge_latest(state, fact([r for r in data if r[4] == day]))
+    full = latest_ops.latest_booking_state(fact(data))
+    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, full.collect()))
