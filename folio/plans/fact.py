@@ -25,9 +25,6 @@ from folio.operators.quality import (
 )
 
 
-AUDIT_COLUMNS = ["feed_date", "total_rows", "good_rows", "bad_rows", "bad_ratio", "outcome"]
-
-
 @dataclass
 class GatedLoad:
     """Checked rows, one audit row per batch and the rows that may be published."""
