@@ -28,9 +28,10 @@ def integer_part(c: Column | str, type_name: str = "bigint") -> Column:
     Spaces around the value are ignored; a value outside the target type's
     range is NULL.
     """
-    text = F.trim(_col(c))
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(NUMBER_PATTERN), whole.try_cast(type_name))
+    # One anchored match both checks the shape and captures the whole part;
+    # text of any other shape captures '' and casts to NULL.
+    whole = F.regexp_extract(F.trim(_col(c)), r"^([+-]?[0-9]+)(?:[.][0-9]+)?\z", 1)
+    return whole.try_cast(type_name)
 
 
 def decimal_amount(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
