@@ -60,7 +60,7 @@ def test_files_stream_with_restart(spark, tmp_path):
     latest = ingest.read_stream_latest(spark, out)
     expected = latest_ops.latest_booking_state(fact)
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, expected.collect()))
-    live = ingest.read_live_report(spark, out, "daily_bookings")
+    live = ingest.read_stream_daily_bookings(spark, out)
     assert sorted(map(tuple, live.collect())) == \
         sorted(map(tuple, events.daily_bookings(fact).collect()))
 
