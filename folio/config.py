@@ -35,7 +35,7 @@ class LoadRules:
     allowed_statuses: tuple[str, ...] = ALLOWED_STATUSES
     payment_labels: dict[str, str] = field(default_factory=lambda: dict(PAYMENT_LABELS))
     reject_threshold: float = REJECT_THRESHOLD
-    broadcast_limit_bytes: int = 256 * 1024 * 1024
+    broadcast_limit_bytes: int = 64 * 1024 * 1024
     hot_key_share: float = 0.001
 
 
