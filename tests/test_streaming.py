@@ -87,3 +87,18 @@ def test_notices_collapse_per_file(spark, tmp_path):
            for r in notices.run_dedupe(spark, src, str(tmp_path / "out"), timeout_seconds=600)
            .collect()}
     assert got == {"a.csv": (2, 0), "b.csv": (1, 2)}
+
+
+def test_latest_deltas_fold_over_compacted_bases(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "COMPACT_EVERY", 2)
+    land, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    statuses = ["CONFIRMED", "MODIFIED", "CANCELLED", "CONFIRMED", "NO_SHOW"]
+    for i, status in enumerate(statuses):
+        rows = _rows("BKA", 6, status=status, created_at=f"2026-01-0{1 + i} 0{i}:00:00")
+        _write(f"{land}/date=2026010{1 + i}/f{i}.csv", rows, mtime=1_000 * (i + 1))
+    ingest.run_ingest(spark, land, out, properties(spark), channels(spark), timeout_seconds=600)
+    fact = ingest.read_stream_fact(spark, out)
+    expected = sorted(map(tuple, latest_ops.latest_booking_state(fact).collect()))
+    assert sorted(map(tuple, ingest.read_stream_latest(spark, out).collect())) == expected
+    assert os.path.isdir(os.path.join(out, "latest_base", "through=3"))
+    assert all(r["event_count"] == 5 for r in ingest.read_stream_latest(spark, out).collect())
