@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.operators import latest as latest_ops
 from folio.plans import daily_load
+from folio.plans.latest_store import LatestStore
 from folio.reports import events
 from folio.schemas import FACT_SCHEMA
 from folio.sources.tables import read_inputs
@@ -84,72 +84,15 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(root, f"version={version}", name))
 
 
-LATEST_SCHEMA = T.StructType([
-    T.StructField("booking_id", T.StringType()),
-    T.StructField("booking_status", T.StringType()),
-    T.StructField("booking_timestamp", T.TimestampNTZType()),
-    T.StructField("total_amount", T.DecimalType(10, 2)),
-    T.StructField("check_in_date", T.DateType()),
-    T.StructField("check_out_date", T.DateType()),
-    T.StructField("guest_id", T.LongType()),
-    T.StructField("property_name", T.StringType()),
-    T.StructField("channel_name", T.StringType()),
-    T.StructField("event_count", T.LongType()),
-])
-
-
-def _merged_through(spark: SparkSession, root: str) -> list[str]:
-    schema = T.StructType(LATEST_SCHEMA.fields + [T.StructField("through", T.StringType())])
-    try:
-        rows = spark.read.schema(schema).parquet(root).select("through").distinct().collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return []
-        raise
-    return sorted(r["through"] for r in rows)
-
-
-def read_latest(spark: SparkSession, root: str, through: str | None = None) -> DataFrame:
-    """The latest-booking table as of the newest merged day (or `through`)."""
-    days = _merged_through(spark, root)
-    if through is not None:
-        days = [d for d in days if d <= through]
-    if not days:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return spark.read.schema(LATEST_SCHEMA).parquet(posixpath.join(root, f"through={days[-1]}"))
-
-
-def merge_day(spark: SparkSession, root: str, day: str, day_rows: DataFrame,
-              merged_days: list[str] | None = None) -> bool:
-    """Merge one export day's fact rows into the latest-booking table.
-
-    The merged table is written as a new snapshot `through=<day>` in one
-    job, so a day's merge is all or nothing; a day already merged (or older
-    than the newest snapshot) is skipped, so merging it again changes nothing.
-    """
-    if merged_days is None:
-        merged_days = _merged_through(spark, root)
-    if merged_days and merged_days[-1] >= day:
-        return False
-    if merged_days:
-        current = spark.read.schema(LATEST_SCHEMA).parquet(
-            posixpath.join(root, f"through={merged_days[-1]}"))
-    else:
-        current = spark.createDataFrame([], LATEST_SCHEMA)
-    merged = latest_ops.merge_latest(current, day_rows)
-    merged.write.mode("overwrite").parquet(posixpath.join(root, f"through={day}"))
-    merged_days.append(day)
-    return True
-
-
 def merge_latest_daily(spark: SparkSession, warehouse: daily_load.Warehouse,
                        days: list[str]) -> DataFrame:
-    """Merge each loaded export day of the stored fact, in ascending order."""
-    root = warehouse.path("latest_booking")
-    merged_days = _merged_through(spark, root)
-    for day in sorted(days):
-        merge_day(spark, root, day, daily_load.read_fact(spark, warehouse, [day]), merged_days)
-    return read_latest(spark, root)
+    """Merge each loaded export day of the stored fact into the latest-booking
+    table, one day at a time in ascending order, and return the table."""
+    store = LatestStore(spark, warehouse.path("latest_booking"))
+    for ordinal, day in enumerate(sorted(days), start=1):
+        store.merge_and_maybe_compact(int(day), daily_load.read_fact(spark, warehouse, [day]),
+                                      ordinal)
+    return store.read()
 
 
 # Named jobs over a folder of input tables ---------------------------------------

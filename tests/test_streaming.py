@@ -100,5 +100,5 @@ def test_latest_deltas_fold_over_compacted_bases(spark, tmp_path, monkeypatch):
     fact = ingest.read_stream_fact(spark, out)
     expected = sorted(map(tuple, latest_ops.latest_booking_state(fact).collect()))
     assert sorted(map(tuple, ingest.read_stream_latest(spark, out).collect())) == expected
-    assert os.path.isdir(os.path.join(out, "latest_base", "through=3"))
+    assert os.path.isdir(os.path.join(out, "latest_booking", "base", "through=3"))
     assert all(r["event_count"] == 5 for r in ingest.read_stream_latest(spark, out).collect())
