@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import posixpath
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,18 +60,22 @@ def write_partitioned_fact(fact: DataFrame, path: str) -> DataFrame:
     return fact.sparkSession.read.schema(schema).parquet(path)
 
 
-def refresh_datasets(fact: DataFrame, root: str) -> DataFrame:
+def refresh_datasets(fact: DataFrame, root: str, parallelism: int = 4) -> DataFrame:
     """Recompute every dashboard dataset into a new version folder, then publish
     its manifest. Readers follow the newest manifest, so a refresh that fails
     midway leaves the previous version readable and whole."""
     spark = fact.sparkSession
     version = int(time.time() * 1000)
     version_dir = posixpath.join(root, f"version={version}")
-    counts = []
-    for name, report in DASHBOARD_REPORTS.items():
+
+    def write(name: str) -> tuple:
         path = posixpath.join(version_dir, name)
-        report(fact).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count(), version))
+        DASHBOARD_REPORTS[name](fact).write.mode("overwrite").parquet(path)
+        return (name, spark.read.parquet(path).count(), version)
+
+    # The datasets are independent jobs over the same fact; a few run at once.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(write, DASHBOARD_REPORTS))
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(
         posixpath.join(root, "manifests", f"published={version}"))
