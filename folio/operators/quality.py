@@ -69,7 +69,7 @@ def reasons_column(rules: LoadRules = DEFAULT_RULES) -> Column:
 
 
 def accepted_column(rules: LoadRules = DEFAULT_RULES) -> Column:
-    """True when no check fails: the same verdict as an empty `reasons`, as a
+    """True when no check fails: the same decision as an empty `reasons`, as a
     plain boolean that stays in generated code.
 
     Written as one CASE expression on purpose: a bare conjunction would be
