@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,14 +100,19 @@ def write_audit(load: GatedLoad, path: str) -> None:
 
 
 def publish(load: GatedLoad, warehouse: Warehouse, quarantine: DataFrame) -> None:
-    """Quarantine and audit first, then the fact rows of the days that passed."""
+    """Write the quarantine, the audit rows and the fact rows of the days that
+    passed the gate (already decided), then empty the fact partitions of
+    halted days. The three writes are independent jobs and run side by side;
+    each replaces only the partitions of the days it covers."""
     spark = load.checked.sparkSession
-    write_quarantine(quarantine, warehouse.quarantine)
-    write_audit(load, warehouse.audit)
+    writes = [lambda: write_quarantine(quarantine, warehouse.quarantine),
+              lambda: write_audit(load, warehouse.audit)]
     if load.loaded_batches:
-        _overwrite_partitions(load.fact, warehouse.fact, "feed_date")
-    fact_schema = FACT_SCHEMA
-    _empty_partitions(spark, warehouse.fact, "feed_date", load.halted_batches, fact_schema)
+        writes.append(lambda: _overwrite_partitions(load.fact, warehouse.fact, "feed_date"))
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+    _empty_partitions(spark, warehouse.fact, "feed_date", load.halted_batches, FACT_SCHEMA)
 
 
 def load_days(raw: DataFrame, properties: DataFrame, channels: DataFrame,
