@@ -63,6 +63,9 @@ def test_files_stream_with_restart(spark, tmp_path):
     live = ingest.read_stream_daily_bookings(spark, out)
     assert sorted(map(tuple, live.collect())) == \
         sorted(map(tuple, events.daily_bookings(fact).collect()))
+    mix = ingest.read_stream_channel_mix(spark, out)
+    assert sorted(map(tuple, mix.collect())) == \
+        sorted(map(tuple, events.channel_mix(fact).collect()))
 
 
 def test_header_mismatch_fails(spark, tmp_path):
