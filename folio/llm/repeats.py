@@ -29,7 +29,7 @@ from folio.llm.words import SPACED, Words, chunks, compressed, mix, range_hashes
 
 SPAN_WORDS = 20
 GRAM_WORDS = 6
-BATCH_SEEDS = 1 << 20
+BATCH_SEEDS = 1 << 18
 
 SEEDS = "key long, span long, doc long, at long, known boolean"
 

@@ -44,7 +44,7 @@ def _powers_of(base: int, n: int) -> np.ndarray:
             have = np.full(max(n, CHUNK_BYTES), base, np.uint64)
             have[0] = 1
             have = np.cumprod(have, dtype=np.uint64)
-        if n <= 8 * CHUNK_BYTES:
+        if n <= 2 * CHUNK_BYTES:
             _powers[base] = have
     return have[:n]
 
@@ -94,7 +94,7 @@ def split_words(texts: list[bytes], alphabet: np.ndarray) -> Words:
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
     starts, stops, hashes, at = [], [], [], 0
     while at < len(data):
-        end = min(at + 4 * CHUNK_BYTES, len(data))
+        end = min(at + CHUNK_BYTES, len(data))
         while end < len(data) and alphabet[data[end - 1]]:  # up to a separator, so that no word is cut
             end += 1
         codes = alphabet[data[at:end]]
