@@ -1,6 +1,71 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, folder) and returns the documents that it keeps;
-the last returns the packed pieces.
+Each stage takes (spark, docs, folder), where folder holds the other tables that
+it needs, and works on all that the one before it kept. All but the last return
+rows with the columns of docs; the last returns the packed pieces.
 """
-STAGES = []
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from folio.llm import credentials, decontaminate, language, packing, similar
+from folio.llm.scratch import stored
+
+
+def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop texts in which no language is recognised."""
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return (language.predict_language(whole, language.language_profiles(docs))
+            .where(F.col("lang_pred") != language.UNKNOWN).select("document.*"))
+
+
+def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each class of near copies, that of the smallest doc_id, and texts without words."""
+    classes = similar.similar_documents(docs)
+    first = classes.where("class_key is not null").groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
+    alone = classes.where("class_key is null").select("doc_id", "text_key")
+    return _joined(docs, first.union(alone), "left_semi", once=True)
+
+
+def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold benchmark passages."""
+    found = decontaminate.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _joined(docs, found.where("contaminated"), "left_anti")
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace secrets in the texts by a mark; no document goes."""
+    cleaned = credentials.without_secrets(docs.select(F.struct("*").alias("document"), "text"))
+    cleaned = cleaned.select("document.*", F.col("text").alias("_cleaned")).withColumn("text", F.col("_cleaned")).drop("_cleaned")
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+
+
+def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids in sequences of fixed length."""
+    return packing.pack(docs, packing.default_vocabulary())
+
+
+def _joined(docs: DataFrame, some: DataFrame, how: str, once: bool = False) -> DataFrame:
+    """docs with or without some of them (doc_id, text_key); of rows that repeat both only one, if so asked."""
+    id_ = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id")
+    docs = docs.select("*", id_, F.xxhash64("text").alias("_key"))
+    joined = docs.join(some.select(id_, F.col("text_key").alias("_key")), ["_id", "_key"], how)
+    return (joined.dropDuplicates(["_id", "_key"]) if once else joined).drop("_id", "_key")
+
+
+STAGES = [
+    ("language", known_language),
+    ("near copies", one_of_each_class),
+    ("benchmarks", without_benchmarks),
+    ("secrets", without_secrets),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the folder's documents; each one's result is stored and read again by the next."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    return docs

@@ -77,7 +77,7 @@ def language_profiles(texts: DataFrame, size: int = PROFILE_GRAMS) -> DataFrame:
 
 
 def predict_language(documents: DataFrame, profiles: DataFrame, text_grams: int = TEXT_GRAMS) -> DataFrame:
-    """documents with lang_pred and score: 1 for ranks just as in the profile, 0 for no n-gram in common.
+    """documents without text, but with lang_pred and score: 1 for ranks just as in the profile, 0 for no n-gram in common.
 
     The profiles are sent to every task: PROFILE_GRAMS rows for each of at most MOST_LANGUAGES languages.
     """
@@ -95,7 +95,7 @@ def predict_language(documents: DataFrame, profiles: DataFrame, text_grams: int
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, known, ranks = table.value
         for batch in batches:
-            for part, texts in chunks(batch, "_lower", max_rows=255):
+            for part, texts in chunks(batch, max_rows=255):
                 grams, n = _counts(_grams(texts))
                 order = np.argsort((grams >> 24).astype(np.uint64) << 56 | (np.uint64((1 << 32) - 1) - n.astype(np.uint64)) << 24 | (grams & 0xFFFFFF))
                 grams = grams[order]
@@ -115,14 +115,14 @@ def predict_language(documents: DataFrame, profiles: DataFrame, text_grams: int
                 has = part.column("_letters").to_numpy(zero_copy_only=False) & bool(languages)
                 score = np.where(has, 1 - total[best, np.arange(len(texts))] / np.maximum(size * worst, 1), 0.0) if len(languages) else np.zeros(len(texts))
                 named = pa.array([languages[b] if h else UNKNOWN for b, h in zip(best, has)], pa.string())
-                kept = [c for c in part.schema.names if c not in ("_lower", "_letters")]
+                kept = [c for c in part.schema.names if c not in ("text", "_letters")]
                 yield pa.RecordBatch.from_arrays([*map(part.column, kept), named, pa.array(score)], [*kept, "lang_pred", "score"])
 
-    kept = documents.drop("lang_pred", "score")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
+    kept = documents.drop("lang_pred", "score", "_letters")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text"]
     return kept.withColumns({
-        "_lower": F.lower("text"), "_letters": F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)),
-    }).mapInArrow(predict, f"{fields}, lang_pred string, score double")
+        "text": F.lower("text"), "_letters": F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)),
+    }).mapInArrow(predict, ", ".join([*fields, "lang_pred string", "score double"]))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,8 +88,9 @@ class Words:
         return range_hashes(self.hashes, i, np.minimum(i + n, len(i)))
 
 
-def split_words(texts: list[bytes], alphabet: np.ndarray) -> Words:
-    """Words of UTF-8 texts: the longest runs of bytes that the alphabet has codes for."""
+def split_words(texts: list[bytes], alphabet: np.ndarray, kinds: np.ndarray | None = None) -> Words:
+    """Words of UTF-8 texts: the longest runs of bytes that the alphabet has codes for, and of one kind if kinds are given."""
+    kinds = (alphabet != 0).astype(np.int8) if kinds is None else kinds
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
     starts, stops, hashes, at = [], [], [], 0
@@ -98,10 +99,11 @@ def split_words(texts: list[bytes], alphabet: np.ndarray) -> Words:
         while end < len(data) and alphabet[data[end - 1]]:  # up to a separator, so that no word is cut
             end += 1
         codes = alphabet[data[at:end]]
-        inside = np.zeros(len(codes) + 2, np.int8)
-        inside[1:-1] = codes != 0
-        turns = np.flatnonzero(np.diff(inside))
-        s, e = turns[::2], turns[1::2]
+        kind = np.zeros(len(codes) + 2, np.int8)
+        kind[1:-1] = kinds[data[at:end]]
+        turns = np.flatnonzero(kind[1:] != kind[:-1])
+        begins_word = kind[turns[:-1] + 1] != 0
+        s, e = turns[:-1][begins_word], turns[1:][begins_word]
         hashes.append(range_hashes(codes, s, e))
         starts.append(s + at)
         stops.append(e + at)
