@@ -11,16 +11,17 @@ def components(edges: DataFrame) -> DataFrame:
     """id and label, the smallest id that it is connected with, for all ids in edges (a, b).
 
     Each turn, an id takes the smallest label around it and then that label's own, so that long
-    chains shrink by half. Labels are stored each turn, which bounds the plan.
+    chains shrink by half. Stars around their smallest id take a single turn. Labels are stored each
+    turn, which bounds the plan.
     """
     edges = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
     labels = stored(edges.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("label")), "labels")
     while True:
-        near = (edges.join(labels, edges["b"] == labels["id"]).groupBy("a").agg(F.min("label").alias("near")))
-        nearest = labels.join(near, labels["id"] == near["a"]).select("id", "label", F.least("label", "near").alias("new"))
-        own = labels.select(F.col("id").alias("new"), F.col("label").alias("own"))
-        turn = stored(nearest.join(own, "new", "left").select("id", F.least("new", "own").alias("label"),
-                                                              (F.least("new", "own") != F.col("label")).alias("moved")), "labels")
-        labels = turn.select("id", "label")
-        if turn.where("moved").isEmpty():
+        around = edges.join(labels, edges["b"] == labels["id"]).select(F.col("a").alias("id"), "label", F.lit(False).alias("own"))
+        turn = stored(around.union(labels.select("id", "label", F.lit(True))).groupBy("id").agg(
+            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("before")), "labels")
+        if turn.where("label < before").isEmpty():
             return labels
+        labels = turn.select("id", "label")
+        own = labels.select(F.col("id").alias("label"), F.col("label").alias("further"))
+        labels = stored(labels.join(own, "label").select("id", F.col("further").alias("label")), "labels")

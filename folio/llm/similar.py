@@ -5,8 +5,8 @@
    chance equal to their similarity.
 2. Each set walks RUNS trees of buckets. A bucket's path decides which samples split
    it, sometimes two instead of one, so that similar sets keep a path in common while
-   others part. In a bucket, all are held against the first set by their samples;
-   those unlike it are split further until each is alone.
+   others part. In a bucket, all are held against the first set by their samples. If
+   some are unlike it, they are split further, with all that may still be similar to them.
 3. Sets found alike form groups, in which exact similarities are computed for all
    pairs, in blocks of bounded size. Links, not pairs, leave a block.
 
@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 TOKENS = 128
 RUNS = 8
 FIRST_LEVELS = 4
-LEVELS = 2
+LEVELS = 3
 BLOCK_SETS = 700
 
 _i = np.arange(TOKENS, dtype=np.uint64)
@@ -86,32 +86,42 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _alike(similarity: float):
-    """Whether the samples of two sets leave it possible that they are similar: four standard errors below."""
-    least = similarity - 4 * (similarity * (1 - similarity) / TOKENS) ** 0.5
+    """Whether two sets' samples leave it possible that they are similar, and whether others like one may still be unlike the other."""
+    error = (similarity * (1 - similarity) / TOKENS) ** 0.5
+    least = similarity - 4 * error
+    # Distances add up at most: what is similar to a set this close to the first one is like the first, too.
+    close = least + (1 - similarity) + 2 * error
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, TOKENS) for c in ("samples", "first_samples"))
-            yield pa.RecordBatch.from_arrays([batch.column("set"), batch.column("first"), pa.array((a == b).mean(axis=1) >= least)], ["set", "first", "alike"])
+            share = (a == b).mean(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("set"), batch.column("first"), pa.array(share >= least), pa.array(share < close)],
+                                             ["set", "first", "alike", "onward"])
 
     return compare
 
 
 def candidate_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links a, b of sets (set, samples) that connect all that are likely to be similar."""
-    first_samples = sets.select(F.col("set").alias("first"), F.col("samples").alias("first_samples"))
     places, links = sets.mapInArrow(_enter, "set long, path long"), None
     while True:
         firsts = places.groupBy("path").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
         met = stored(places.join(firsts.select("path", "first"), "path").where("set != first").distinct(), "met")
+        if links is None:  # most sets are alone from the start; later turns don't move their samples
+            both = met.select("set").union(met.select("first")).distinct()
+            sets = stored(sets.join(both, "set"), "samples")
+        first_samples = sets.select(F.col("set").alias("first"), F.col("samples").alias("first_samples"))
         judged = stored(met.select("set", "first").distinct().join(sets, "set").join(first_samples, "first")
-                        .mapInArrow(_alike(similarity), "set long, first long, alike boolean"), "judged")
+                        .mapInArrow(_alike(similarity), "set long, first long, alike boolean, onward boolean"), "judged")
         found = judged.where("alike").select(F.col("set").alias("a"), F.col("first").alias("b"))
         links = found if links is None else links.union(found)
         apart = judged.where("not alike")
         if apart.isEmpty():
             return links
-        places = met.join(apart, ["set", "first"]).select("set", "path").join(sets, "set").mapInArrow(_split, "set long, path long")
+        rest = met.join(judged.where("onward"), ["set", "first"])
+        mixed = rest.groupBy("path").agg(F.bool_and("alike").alias("all_alike")).where("not all_alike")
+        places = rest.join(mixed, "path").select("set", "path").join(sets, "set").mapInArrow(_split, "set long, path long")
 
 
 def _exact_links(similarity: float):
@@ -181,16 +191,16 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
     documents = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     signed = stored(documents.mapInArrow(sample, f"doc_id {id_type}, text_key long, set long, samples binary"), "signed")
     sets = stored(signed.where("set is not null").groupBy("set").agg(
-        F.first("samples").alias("samples"), F.count("*").alias("copies"), F.min_by("text_key", "doc_id").alias("text_key"), F.min("doc_id").alias("doc_id")), "sets")
+        F.first("samples").alias("samples"), F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.min("doc_id").alias("doc_id")), "sets")
     groups = components(candidate_links(sets.select("set", "samples"), similarity))
 
     # Each pair of a group's blocks is compared once.
     blocks = groups.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     member = (groups.join(blocks, "label").withColumnRenamed("id", "set")
               .withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
-              .join(sets.select("set", "copies", "doc_id", "text_key"), "set"))
-    texts = compressed(documents, "doc_id", "text_key").dropDuplicates(["doc_id", "text_key"]).withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    pairs = (member.join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+              .join(sets.select("set", "copies", "text_key"), "set"))
+    texts = compressed(documents, "text_key")
+    pairs = (texts.join(member, "text_key").dropDuplicates(["set"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set", "copies", "packed"))
     links = stored(pairs.repartition("label", "low", "high").sortWithinPartitions("label", "low", "high")
