@@ -11,6 +11,7 @@ read back.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,13 @@ from folio.operators import quality
 from folio.operators.enrich import to_fact
 from folio.operators.standardize import stage_typed, with_typed
 from folio.plans import daily_load
-from folio.plans.fact import build_fact
+from folio.plans.fact import build_fact, gate
 from folio.reports import approx, events
 from folio.schemas import FACT_WIDTHS
 from folio.sources.tables import default_warehouse, read_inputs
 
+log = logging.getLogger(__name__)
+
 
 def _run_name(job: str, folder: str) -> str:
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
@@ -212,7 +215,13 @@ def quarantine_rejects(spark, folder):
 
 
 def batch_quality_report(spark, folder):
-    return quality.batch_quality(_checked(spark, folder)).orderBy("feed_date")
+    """Counts and outcome of each export day, also written to the audit table; logs a
+    notice for each halted day."""
+    load = gate(_checked(spark, folder))
+    daily_load.write_audit(load, warehouse_for(spark, "batch_quality", folder).audit)
+    for notice in load.halt_notices(DEFAULT_RULES.reject_threshold):
+        log.warning(notice)
+    return load.audit_frame().orderBy("feed_date")
 
 
 def legacy_reject_accounting(spark, folder):

@@ -69,8 +69,9 @@ class Warehouse:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str, fmt: str = "parquet",
-                          **options) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                          whole: bool = False, **options) -> None:
+    """Replace the partitions that df has rows for, or the whole table."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .options(**options).partitionBy(column).format(fmt).save(path))
 
 
@@ -82,7 +83,7 @@ def _empty_partitions(spark: SparkSession, path: str, column: str, values: list[
          .parquet(posixpath.join(path, f"{column}={value}")))
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
+def write_quarantine(rejects: DataFrame, path: str, whole: bool = False) -> None:
     """Rejected lines as CSV, one folder per export day; days without rejects get none.
 
     CSV has no array type, so the reasons are joined with '|'.
@@ -92,33 +93,55 @@ def write_quarantine(rejects: DataFrame, path: str) -> None:
         F.concat_ws("|", "reasons").alias("reasons"),
         F.col("date").alias("feed_date"),
     )
-    _overwrite_partitions(out, path, "feed_date", "csv", **CSV_WRITE_OPTIONS)
+    _overwrite_partitions(out, path, "feed_date", "csv", whole, **CSV_WRITE_OPTIONS)
 
 
-def write_audit(load: GatedLoad, path: str) -> None:
-    _overwrite_partitions(load.audit_frame(), path, "feed_date")
+def clear_quarantine(spark: SparkSession, path: str, days: list[str]) -> None:
+    """Leave no rejects of the given days, which now have none, from earlier runs."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        stored = {r[0] for r in files.select(
+            F.regexp_extract("path", r"feed_date=([^/]+)/", 1)).distinct().collect()}
+    except Exception as exc:  # nothing was ever rejected
+        if "PATH_NOT_FOUND" in str(exc):
+            return
+        raise
+    for day in stored.intersection(days):
+        (spark.createDataFrame([], "reasons string").write.mode("overwrite")
+         .csv(posixpath.join(path, f"feed_date={day}")))
+
+
+def write_audit(load: GatedLoad, path: str, whole: bool = False) -> None:
+    _overwrite_partitions(load.audit_frame(), path, "feed_date", whole=whole)
 
 
-def publish(load: GatedLoad, warehouse: Warehouse, quarantine: DataFrame) -> None:
+def publish(load: GatedLoad, warehouse: Warehouse, quarantine: DataFrame,
+            whole: bool = False) -> None:
     """Write the quarantine, the audit rows and the fact rows of the days that
     passed the gate (already decided), then empty the fact partitions of
     halted days. The three writes are independent jobs and run side by side;
-    each replaces only the partitions of the days it covers."""
+    each replaces only the partitions of the days it covers, or the whole
+    table if asked to."""
     spark = load.checked.sparkSession
-    writes = [lambda: write_quarantine(quarantine, warehouse.quarantine),
-              lambda: write_audit(load, warehouse.audit)]
-    if load.loaded_batches:
-        writes.append(lambda: _overwrite_partitions(load.fact, warehouse.fact, "feed_date"))
+    writes = [lambda: write_quarantine(quarantine, warehouse.quarantine, whole),
+              lambda: write_audit(load, warehouse.audit, whole)]
+    if load.loaded_batches or whole:
+        writes.append(lambda: _overwrite_partitions(load.fact, warehouse.fact, "feed_date",
+                                                    whole=whole))
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(w) for w in writes]:
             done.result()
     _empty_partitions(spark, warehouse.fact, "feed_date", load.halted_batches, FACT_SCHEMA)
+    if not whole:
+        clear_quarantine(spark, warehouse.quarantine,
+                         [r["feed_date"] for r in load.audit if not r["bad_rows"]])
 
 
 def load_days(raw: DataFrame, properties: DataFrame, channels: DataFrame,
               warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES,
-              mode: str = "strict") -> GatedLoad:
-    """Check, gate and publish every export day present in `raw`.
+              mode: str = "strict", whole: bool = False) -> GatedLoad:
+    """Check, gate and publish every export day present in `raw`; `whole` also
+    removes the days that the tables hold from earlier runs.
 
     Fails before any write if a dimension key repeats. Halted days are
     recorded in the audit and their quarantine written; they add no rows.
@@ -128,7 +151,7 @@ def load_days(raw: DataFrame, properties: DataFrame, channels: DataFrame,
     load = gate(checked, rules, "date", mode)
     rejects = (quarantine_rows(checked) if mode == "strict"
                else legacy_quarantine_rows(checked, rules))
-    publish(load, warehouse, rejects)
+    publish(load, warehouse, rejects, whole)
     for notice in load.halt_notices(rules.reject_threshold):
         log.warning(notice)
     return load
@@ -179,9 +202,9 @@ def load_daily_bookings(raw: DataFrame, properties: DataFrame, channels: DataFra
 def backfill(raw: DataFrame, properties: DataFrame, channels: DataFrame,
              warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES,
              mode: str = "strict") -> DataFrame:
-    """Load every export day of `raw` (halted days recorded and skipped) and
-    return the whole fact table afterwards."""
-    load_days(raw, properties, channels, warehouse, rules, mode)
+    """Load every export day of `raw` (halted days recorded and skipped) into
+    tables that hold nothing else afterwards, and return the fact table."""
+    load_days(raw, properties, channels, warehouse, rules, mode, whole=True)
     return read_fact(raw.sparkSession, warehouse)
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import posixpath
 import time
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,9 +92,9 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def merge_latest_daily(spark: SparkSession, warehouse: daily_load.Warehouse,
                        days: list[str]) -> DataFrame:
-    """Merge each loaded export day of the stored fact into the latest-booking
+    """Merge each loaded export day of the stored fact into a new latest-booking
     table, one day at a time in ascending order, and return the table."""
-    store = LatestStore(spark, warehouse.path("latest_booking"))
+    store = LatestStore(spark, warehouse.path(f"latest_booking/{uuid4()}"))
     for ordinal, day in enumerate(sorted(days), start=1):
         store.merge_and_maybe_compact(int(day), daily_load.read_fact(spark, warehouse, [day]),
                                       ordinal)
@@ -128,5 +129,5 @@ def merge_latest_booking_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill, then build the latest-booking table by merging one day at a time."""
     raw, properties, channels = read_inputs(spark, folder)
     wh = _warehouse(spark, "latest_daily", folder)
-    load = daily_load.load_days(raw, properties, channels, wh)
+    load = daily_load.load_days(raw, properties, channels, wh, whole=True)
     return merge_latest_daily(spark, wh, load.loaded_batches)

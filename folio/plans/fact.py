@@ -65,17 +65,11 @@ def gate(checked: DataFrame, rules: LoadRules = DEFAULT_RULES, by: str = "date",
     elif mode == "legacy":
         if by != "date":
             raise ValueError("legacy accounting is defined per export day")
-        # Both accountings come from one aggregate over the checked rows.
-        both = legacy_accounting(checked, rules, with_strict_counts=True) \
-            .orderBy("feed_date").collect()
-        outcomes = {r["feed_date"]: r["outcome"] for r in both}
-        audit = []
-        for r in both:
-            ratio = r["bad_rows"] / r["total_rows"]
-            audit.append(Row(feed_date=r["feed_date"], total_rows=r["total_rows"],
-                             good_rows=r["total_rows"] - r["bad_rows"], bad_rows=r["bad_rows"],
-                             bad_ratio=ratio,
-                             outcome="halted" if ratio > rules.reject_threshold else "loaded"))
+        audit = [Row(feed_date=r["feed_date"], total_rows=r["total_rows"],
+                     good_rows=r["total_rows"] - r["reference_bad"], bad_rows=r["reference_bad"],
+                     bad_ratio=r["reference_ratio"], outcome=r["outcome"])
+                 for r in legacy_accounting(checked, rules).orderBy("feed_date").collect()]
+        outcomes = {r["feed_date"]: r["outcome"] for r in audit}
     else:
         raise ValueError(f"unknown accounting mode {mode!r}")
     loaded = sorted(b for b, o in outcomes.items() if o == "loaded")

@@ -278,7 +278,7 @@ def room_nights_by_stay_date(fact: DataFrame) -> DataFrame:
              .groupBy("country", "check_in_date", "check_out_date").agg(
                  F.count(F.lit(1)).alias("stays"),
                  F.sum(F.coalesce(F.col("num_rooms"), F.lit(0))).alias("room_nights"),
-                 F.sum(F.coalesce(F.col("num_adults"), F.lit(0))
+                 F.sum(F.coalesce(F.col("num_adults").cast("bigint"), F.lit(0))
                        + F.coalesce(F.col("num_children"), F.lit(0))).alias("guests")))
     nights = stays.select(
         "country", "stays", "room_nights", "guests",

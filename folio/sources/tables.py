@@ -46,6 +46,11 @@ def read_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
     return read_feed_table(spark, folder), read_properties(spark, folder), read_channels(spark, folder)
 
 
+# Quotes inside a quoted field are doubled; an empty quoted field is empty text,
+# an empty unquoted one NULL.
+CSV_READ_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+
+
 def read_feed_csv(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
     """The landed export files under `root/date=yyyyMMdd/*.csv`, all columns as text.
 
@@ -59,7 +64,7 @@ def read_feed_csv(spark: SparkSession, root: str, dates: list[str] | None = None
 
     reader = (spark.read.option("header", True).option("inferSchema", False)
               .option("enforceSchema", False).option("mode", "FAILFAST")
-              .option("basePath", root))
+              .options(**CSV_READ_OPTIONS).option("basePath", root))
     paths = ([posixpath.join(root.rstrip("/"), f"date={d}") for d in dates] if dates
              else [root])
     df = reader.csv(paths)

@@ -46,7 +46,7 @@ def notice_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> D
 
 
 def run_dedupe(spark: SparkSession, notices_root: str, out_root: str,
-               checkpoint: str | None = None, timeout_seconds: float | None = None) -> DataFrame:
+               checkpoint: str | None = None) -> DataFrame:
     """Process every notice landed so far and return the current arrivals table."""
     checkpoint = checkpoint or posixpath.join(out_root.rstrip("/"), "_checkpoint")
     snapshots = posixpath.join(out_root.rstrip("/"), "arrivals")
@@ -60,10 +60,7 @@ def run_dedupe(spark: SparkSession, notices_root: str, out_root: str,
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("notice stream did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return read_arrivals(spark, out_root)

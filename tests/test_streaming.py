@@ -42,7 +42,7 @@ def test_files_stream_with_restart(spark, tmp_path):
     bad = _rows("BKB", 10) + _rows("BKX", 2, status="PENDING")
     _write(f"{land}/date=20260102/b.csv", bad, mtime=2_000)
     props, chans = properties(spark), channels(spark)
-    ingest.run_ingest(spark, land, out, props, chans, timeout_seconds=600)
+    ingest.run_ingest(spark, land, out, props, chans)
     fact = ingest.read_stream_fact(spark, out)
     assert fact.count() == 30
     audit = {r["file_name"]: r["outcome"] for r in ingest.read_file_audit(spark, out).collect()}
@@ -50,11 +50,11 @@ def test_files_stream_with_restart(spark, tmp_path):
 
     # A restart with nothing new adds nothing; a file rewritten at a seen path
     # is ignored; a new file is taken.
-    ingest.run_ingest(spark, land, out, props, chans, timeout_seconds=600)
+    ingest.run_ingest(spark, land, out, props, chans)
     _write(f"{land}/date=20260101/a.csv", _rows("BKZ", 5), mtime=3_000)
     _write(f"{land}/date=20260103/c.csv", _rows("BKA", 4, status="CANCELLED",
                                                   created_at="2026-01-05 10:00:00"), mtime=4_000)
-    ingest.run_ingest(spark, land, out, props, chans, timeout_seconds=600)
+    ingest.run_ingest(spark, land, out, props, chans)
     fact = ingest.read_stream_fact(spark, out)
     assert fact.count() == 34
     latest = ingest.read_stream_latest(spark, out)
@@ -74,8 +74,7 @@ def test_header_mismatch_fails(spark, tmp_path):
     header[0], header[1] = header[1], header[0]
     _write(f"{land}/date=20260101/a.csv", _rows("BKA", 3), header=header)
     with pytest.raises(Exception):
-        ingest.run_ingest(spark, land, out, properties(spark), channels(spark),
-                          timeout_seconds=600)
+        ingest.run_ingest(spark, land, out, properties(spark), channels(spark))
 
 
 def test_notices_collapse_per_file(spark, tmp_path):
@@ -87,7 +86,7 @@ def test_notices_collapse_per_file(spark, tmp_path):
     src = str(tmp_path / "notices")
     spark.createDataFrame(rows, notices.NOTICE_SCHEMA).write.parquet(src)
     got = {r["file_name"]: (r["notices"], r["days_late"])
-           for r in notices.run_dedupe(spark, src, str(tmp_path / "out"), timeout_seconds=600)
+           for r in notices.run_dedupe(spark, src, str(tmp_path / "out"))
            .collect()}
     assert got == {"a.csv": (2, 0), "b.csv": (1, 2)}
 
@@ -99,9 +98,34 @@ def test_latest_deltas_fold_over_compacted_bases(spark, tmp_path, monkeypatch):
     for i, status in enumerate(statuses):
         rows = _rows("BKA", 6, status=status, created_at=f"2026-01-0{1 + i} 0{i}:00:00")
         _write(f"{land}/date=2026010{1 + i}/f{i}.csv", rows, mtime=1_000 * (i + 1))
-    ingest.run_ingest(spark, land, out, properties(spark), channels(spark), timeout_seconds=600)
+    ingest.run_ingest(spark, land, out, properties(spark), channels(spark))
     fact = ingest.read_stream_fact(spark, out)
     expected = sorted(map(tuple, latest_ops.latest_booking_state(fact).collect()))
     assert sorted(map(tuple, ingest.read_stream_latest(spark, out).collect())) == expected
     assert os.path.isdir(os.path.join(out, "latest_booking", "base", "through=3"))
     assert all(r["event_count"] == 5 for r in ingest.read_stream_latest(spark, out).collect())
+
+
+def test_quotes_commas_and_empty_text_survive_landing(spark, tmp_path):
+    # Made-up export lines: text that only reads back right with doubled quotes.
+    from folio.plans.daily_load import CSV_WRITE_OPTIONS
+    from folio.sources.tables import read_feed_csv
+
+    land = str(tmp_path / "land")
+    texts = ['a "quoted" room, large', "", None, 'ends with "']
+    columns = ["booking_id", *[c for c in FEED_FILE_COLUMNS if c != "booking_id"]]
+    rows = [(f"BK{i}", *[t if c == "room_type" else "x" for c in columns[1:]], "20260101") for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [*columns, "date"]))
+    (frame.select(*FEED_FILE_COLUMNS, "date").coalesce(1).write.options(**CSV_WRITE_OPTIONS)
+     .option("nullValue", "").partitionBy("date").csv(land))
+    read = {r["booking_id"]: r["room_type"] for r in read_feed_csv(spark, land).collect()}
+    assert read == {f"BK{i}": t for i, t in enumerate(texts)}
+
+
+def test_a_stream_that_leaves_files_out_is_an_error(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    _write(f"{land}/date=20260101/a.csv", _rows("BKA", 3))
+    ingest.run_ingest(spark, land, out, properties(spark), channels(spark), live_tables=())
+    with pytest.raises(ingest.IncompleteIngest):  # the checkpoint says that a.csv is done, the new tables don't
+        ingest.run_ingest(spark, land, str(tmp_path / "other"), properties(spark), channels(spark),
+                          checkpoint=f"{out}/_checkpoint", live_tables=())
