@@ -47,8 +47,9 @@ def read_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
 
 
 # Quotes inside a quoted field are doubled; an empty quoted field is empty text,
-# an empty unquoted one NULL.
-CSV_READ_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+# an empty unquoted one NULL: the parser puts the null value there, which must
+# then differ from empty text.
+CSV_READ_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": ""}
 
 
 def read_feed_csv(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
