@@ -2,8 +2,8 @@
 
 Only the pages' digests are shuffled to find equal payloads. The page with the
 smallest id of those keeps its payload as a response; the others become revisit
-records that refer to it. Archives are plain WARC 1.1 text, which Spark's own
-writer puts into any store that it can reach.
+records that refer to it and name its digest and size. Archives are WARC 1.1 files
+under gzip, which Spark's own writer puts into any store that it can reach.
 
 A null html is an empty payload. A null page_id is written without an id and
 sorts last. Rows that repeat a response's page_id are responses too. An empty
@@ -12,8 +12,10 @@ table gives archives without records.
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -55,28 +57,35 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")))
     (pages.join(copies, "digest", "left").withColumn("block", block)
      .select(F.concat(header, F.lit(_END), F.col("block")).alias("record"))
-     .write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip"))
 
 
-def _records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    at = 0
-    while (end := archive.find(b"\r\n\r\n", at)) >= 0:
-        lines = archive[at:end].decode().split("\r\n")[1:]
-        header = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
-        at = end + 4 + int(header["content-length"])
-        yield header, archive[end + 4:at]
-        at += 4
+def _fields(file: BinaryIO) -> dict[str, str]:
+    """Header fields up to the next empty line; none at the file's end."""
+    fields = {}
+    while line := file.readline().strip(b"\r\n"):
+        name, _, value = line.decode().partition(": ")
+        fields[name.lower()] = value
+    return fields
+
+
+def _records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
+    """Header, HTTP header and payload of each record."""
+    while header := _fields(archive):
+        end = archive.tell() + int(header["content-length"])
+        yield header, _fields(archive), archive.read(end - archive.tell())
+        archive.read(len(_END))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of a folder: page_id, url, record_type, refers_to, payload_digest, payload_bytes, html.
 
-    html, its digest and its size are null for revisits; see resolved().
+    html is null for revisits. Their digest and size are those of the payload that they refer to.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["page_id", "url", "record_type", "refers_to", "html"]
-        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
+        names = ["page_id", "url", "record_type", "refers_to", "html", "named_digest", "named_bytes"]
+        types = [pa.int64(), *[pa.string()] * 2, pa.int64(), *[pa.string()] * 2, pa.int64()]
         number = lambda header, name: int(m[0]) if (m := re.search(r"-?\d+", header.get(name, ""))) else None
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
@@ -85,34 +94,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for archive in batch.column("content"):
                 rows = []
-                for header, block in _records(archive.as_py()):
+                for header, http, payload in _records(gzip.open(pa.BufferReader(archive.as_buffer()))):
                     kind = header["warc-type"]
-                    html = block.partition(b"\r\n\r\n")[2].decode() if kind == "response" else None
-                    rows.append((number(header, "warc-record-id"), header.get("warc-target-uri"), kind, number(header, "warc-refers-to"), html))
+                    rows.append((number(header, "warc-record-id"), header.get("warc-target-uri"), kind, number(header, "warc-refers-to"),
+                                 payload.decode() if kind == "response" else None,
+                                 header["warc-payload-digest"].removeprefix("sha1:"), number(http, "content-length")))
                     if len(rows) == 500:
                         yield batch_of(rows)
                         rows = []
                 if rows:
                     yield batch_of(rows)
 
-    records = (spark.read.format("binaryFile").load(path).select("content")
-               .mapInArrow(parse, "page_id long, url string, record_type string, refers_to long, html string")
-               .withColumns({"payload_digest": payload_digest(F.col("html")), "payload_bytes": F.octet_length("html").cast("long")}))
-    return records
-
-
-def resolved(records: DataFrame) -> DataFrame:
-    """Records with each revisit's payload_digest and payload_bytes taken from the response that it refers to."""
-    about = ["payload_digest", "payload_bytes"]
-    responses = (records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"))
-                 .agg(*[F.first(c).alias(f"_{c}") for c in about]))
-    return (records.join(responses, "refers_to", "left")
-            .withColumns({c: F.coalesce(c, f"_{c}") for c in about}).drop(*[f"_{c}" for c in about]))
+    return (spark.read.format("binaryFile").load(path).select("content")
+            .mapInArrow(parse, "page_id long, url string, record_type string, refers_to long, html string, named_digest string, named_bytes long")
+            .withColumns({"payload_digest": F.coalesce(payload_digest(F.col("html")), "named_digest"),
+                          "payload_bytes": F.coalesce(F.octet_length("html").cast("long"), "named_bytes")})
+            .drop("named_digest", "named_bytes"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page of the folder's table, as found in archives written from it to the session's shared folder."""
     path = shared_folder(spark, "warc")
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
-    return resolved(read_archives(spark, path).drop("html", "url")).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

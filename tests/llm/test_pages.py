@@ -22,7 +22,7 @@ def test_pages_of_a_host_agree_on_the_place(session):
 def test_archives_keep_each_payload_once(session, tmp_path):
     pages = [(5, "http://b/ 5", "same\r\n\r\nWARC/1.1"), (3, None, "same\r\n\r\nWARC/1.1"), (4, "u", "é"), (6, "u", None), (7, "u", ""), (4, "u", "é")]
     warc.write_archives(session.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
-    records = warc.resolved(warc.read_archives(session, str(tmp_path / "a"))).collect()
+    records = warc.read_archives(session, str(tmp_path / "a")).collect()
     assert sorted((r["page_id"], r["record_type"], r["refers_to"]) for r in records if r["page_id"] != 4) == [
         (3, "response", None), (5, "revisit", 3), (6, "response", None), (7, "revisit", 6)]
     html = {i: h or "" for i, _, h in pages}
