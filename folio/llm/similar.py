@@ -6,7 +6,8 @@
 2. Each set walks RUNS trees of buckets. A bucket's path decides which samples split
    it, sometimes two instead of one, so that similar sets keep a path in common while
    others part. In a bucket, all are held against the first set by their samples. If
-   some are unlike it, they are split further, with all that may still be similar to them.
+   some are unlike it, they and all that may still be similar to them are held against
+   each other, or split further if they are more than SMALL_BUCKET.
 3. Sets found alike form groups, in which exact similarities are computed for all
    pairs, in blocks of bounded size. Links, not pairs, leave a block.
 
@@ -35,6 +36,7 @@ TOKENS = 128
 RUNS = 8
 FIRST_LEVELS = 4
 LEVELS = 3
+SMALL_BUCKET = 128
 BLOCK_SETS = 700
 
 _i = np.arange(TOKENS, dtype=np.uint64)
@@ -85,10 +87,50 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _walk(batch, batch.column("path").to_numpy().view(np.uint64), np.arange(len(batch)), LEVELS)
 
 
+def _least_alike(similarity: float) -> float:
+    """The share of equal samples that two sets of that similarity have at least, but for one pair in ten thousand."""
+    return similarity - 4 * (similarity * (1 - similarity) / TOKENS) ** 0.5
+
+
+def _within(similarity: float):
+    """Links that connect all sets of a bucket whose samples are alike. Rows (path, set, samples) come sorted by path."""
+    least = _least_alike(similarity)
+
+    def links_of(path: np.ndarray, sets: np.ndarray, samples: np.ndarray) -> pa.RecordBatch:
+        pairs, apart = [np.zeros((2, 0), np.int64)], 1
+        while len(i := np.flatnonzero(path[apart:] == path[:-apart])):
+            for at in range(0, len(i), 1 << 14):
+                a = i[at:at + (1 << 14)]
+                a = a[(samples[a] == samples[a + apart]).mean(axis=1) >= least]
+                pairs.append(np.stack([a, a + apart]))
+            apart += 1
+        a, b = np.concatenate(pairs, axis=1)
+        label, before = np.arange(len(sets)), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            np.minimum.at(label, b, before[a])
+            np.minimum.at(label, a, before[b])
+            label = label[label]
+        linked = sets[label] != sets
+        return pa.RecordBatch.from_arrays([pa.array(sets[linked]), pa.array(sets[label][linked])], ["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, TOKENS), "<u2")
+        for batch in batches:
+            samples = np.frombuffer(b"".join(batch.column("samples").to_pylist()), "<u2").reshape(-1, TOKENS)
+            rows = [np.concatenate(x) for x in zip(held, (batch.column("path").to_numpy(), batch.column("set").to_numpy(), samples))]
+            last = np.searchsorted(rows[0], rows[0][-1:])[0] if len(rows[0]) else 0  # its bucket may go on in the next batch
+            yield links_of(*(x[:last] for x in rows))
+            held = [x[last:] for x in rows]
+        yield links_of(*held)
+
+    return compare
+
+
 def _alike(similarity: float):
     """Whether two sets' samples leave it possible that they are similar, and whether others like one may still be unlike the other."""
     error = (similarity * (1 - similarity) / TOKENS) ** 0.5
-    least = similarity - 4 * error
+    least = _least_alike(similarity)
     # Distances add up at most: what is similar to a set this close to the first one is like the first, too.
     close = least + (1 - similarity) + 2 * error
 
@@ -120,8 +162,14 @@ def candidate_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
         if apart.isEmpty():
             return links
         rest = met.join(judged.where("onward"), ["set", "first"])
-        mixed = rest.groupBy("path").agg(F.bool_and("alike").alias("all_alike")).where("not all_alike")
-        places = rest.join(mixed, "path").select("set", "path").join(sets, "set").mapInArrow(_split, "set long, path long")
+        mixed = stored(rest.groupBy("path").agg(F.bool_and("alike").alias("all_alike"), F.count("*").alias("size"))
+                       .where("not all_alike").select("path", "size"), "mixed")
+        places = rest.select("set", "path").join(mixed, "path").join(sets, "set")
+        small = places.where(F.col("size") <= SMALL_BUCKET).select("path", "set", "samples")
+        links = links.union(stored(small.repartition("path").sortWithinPartitions("path").mapInArrow(_within(similarity), "a long, b long"), "within"))
+        if mixed.where(F.col("size") > SMALL_BUCKET).isEmpty():
+            return links
+        places = places.where(F.col("size") > SMALL_BUCKET).select("set", "path", "samples").mapInArrow(_split, "set long, path long")
 
 
 def _exact_links(similarity: float):
