@@ -10,18 +10,18 @@ from folio.llm.scratch import stored
 def components(edges: DataFrame) -> DataFrame:
     """id and label, the smallest id that it is connected with, for all ids in edges (a, b).
 
-    Each turn, an id takes the smallest label around it and then that label's own, so that long
-    chains shrink by half. Stars around their smallest id take a single turn. Labels are stored each
-    turn, which bounds the plan.
+    Each turn, every id links itself and all around it to the smallest id among them. Stars around
+    their smallest id stay as they are, and the turns end once only such stars are left; long
+    chains shrink fast. Links are stored each turn, which bounds the plan.
     """
-    edges = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
-    labels = stored(edges.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("label")), "labels")
+    ends = lambda table: table.agg(F.count("*"), F.sum(F.xxhash64("id", "label").cast("decimal(38,0)"))).first()
+    links = stored(edges.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("label")).distinct(), "links")
+    before = ends(links.where("id != label"))
     while True:
-        around = edges.join(labels, edges["b"] == labels["id"]).select(F.col("a").alias("id"), "label", F.lit(False).alias("own"))
-        turn = stored(around.union(labels.select("id", "label", F.lit(True))).groupBy("id").agg(
-            F.min("label").alias("label"), F.min(F.when(F.col("own"), F.col("label"))).alias("before")), "labels")
-        if turn.where("label < before").isEmpty():
-            return labels
-        labels = turn.select("id", "label")
-        own = labels.select(F.col("id").alias("label"), F.col("label").alias("further"))
-        labels = stored(labels.join(own, "label").select("id", F.col("further").alias("label")), "labels")
+        around = links.union(links.select("label", "id")).toDF("id", "other")
+        least = around.groupBy("id").agg(F.least("id", F.min("other")).alias("label"))
+        links = stored(around.join(least, "id").select(F.explode(F.array("id", "other")).alias("id"), "label").distinct(), "links")
+        now = ends(links.where("id != label"))
+        if now == before:
+            return links
+        before = now

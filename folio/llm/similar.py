@@ -5,9 +5,9 @@
    chance equal to their similarity.
 2. Each set walks RUNS trees of buckets. A bucket's path decides which samples split
    it, sometimes two instead of one, so that similar sets keep a path in common while
-   others part. In a bucket, all are held against the first set by their samples. If
-   some are unlike it, they and all that may still be similar to them are held against
-   each other, or split further if they are more than SMALL_BUCKET.
+   others part. The sets of a bucket of at most SMALL_BUCKET are held against each other
+   by their samples. In a larger one, all are held against the first set. If some are
+   unlike it, they and all that may still be similar to them are split further.
 3. Sets found alike form groups, in which exact similarities are computed for all
    pairs, in blocks of bounded size. Links, not pairs, leave a block.
 
@@ -36,7 +36,7 @@ TOKENS = 128
 RUNS = 8
 FIRST_LEVELS = 4
 LEVELS = 3
-SMALL_BUCKET = 128
+SMALL_BUCKET = 2000
 BLOCK_SETS = 700
 
 _i = np.arange(TOKENS, dtype=np.uint64)
@@ -62,12 +62,12 @@ def _samples(grams: np.ndarray) -> bytes:
     least = np.full(TOKENS, 2**64 - 1, np.uint64)
     for at in range(0, len(grams), 2048):
         np.minimum(least, ((grams[at:at + 2048, None] ^ _MASKS) * _FACTORS).min(axis=0), out=least)
-    return (least >> np.uint64(20)).astype("<u2").tobytes()
+    return (least >> np.uint64(20)).astype("u1").tobytes()
 
 
 def _walk(batch: pa.RecordBatch, paths: np.ndarray, of: np.ndarray, levels: int) -> pa.RecordBatch:
     """Walk on from paths, each of the set in row of; gives set and path of every bucket reached."""
-    samples = np.frombuffer(b"".join(batch.column("samples").to_pylist()), "<u2").reshape(-1, TOKENS)
+    samples = np.frombuffer(b"".join(batch.column("samples").to_pylist()), "u1").reshape(-1, TOKENS)
     for _ in range(levels):
         more = (paths >> np.uint64(40)) % np.uint64(4) == 0
         paths, of = np.concatenate([paths, ~paths[more]]), np.concatenate([of, of[more]])
@@ -84,6 +84,9 @@ def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        small = batch.column("left").to_numpy() <= SMALL_BUCKET  # these are compared outright
+        yield batch.select(["set", "path"]).filter(pa.array(small))
+        batch = batch.filter(pa.array(~small))
         yield _walk(batch, batch.column("path").to_numpy().view(np.uint64), np.arange(len(batch)), LEVELS)
 
 
@@ -92,6 +95,20 @@ def _least_alike(similarity: float) -> float:
     return similarity - 4 * (similarity * (1 - similarity) / TOKENS) ** 0.5
 
 
+def _connected(n: int, a: np.ndarray, b: np.ndarray, sets: np.ndarray) -> np.ndarray:
+    """For each of n sets, the smallest one that the links a, b connect it with."""
+    order = np.argsort(sets, kind="stable")
+    rank = np.empty(n, np.int64)
+    rank[order] = np.arange(n)
+    a, b, label, before = rank[a], rank[b], np.arange(n), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        np.minimum.at(label, b, before[a])
+        np.minimum.at(label, a, before[b])
+        label = label[label]
+    return sets[order][label[rank]]
+
+
 def _within(similarity: float):
     """Links that connect all sets of a bucket whose samples are alike. Rows (path, set, samples) come sorted by path."""
     least = _least_alike(similarity)
@@ -105,19 +122,14 @@ def _within(similarity: float):
                 pairs.append(np.stack([a, a + apart]))
             apart += 1
         a, b = np.concatenate(pairs, axis=1)
-        label, before = np.arange(len(sets)), None
-        while before is None or (label != before).any():
-            before = label.copy()
-            np.minimum.at(label, b, before[a])
-            np.minimum.at(label, a, before[b])
-            label = label[label]
-        linked = sets[label] != sets
-        return pa.RecordBatch.from_arrays([pa.array(sets[linked]), pa.array(sets[label][linked])], ["a", "b"])
+        smallest = _connected(len(sets), a, b, sets)
+        linked = smallest != sets
+        return pa.RecordBatch.from_arrays([pa.array(sets[linked]), pa.array(smallest[linked])], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, TOKENS), "<u2")
+        held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, TOKENS), "u1")
         for batch in batches:
-            samples = np.frombuffer(b"".join(batch.column("samples").to_pylist()), "<u2").reshape(-1, TOKENS)
+            samples = np.frombuffer(b"".join(batch.column("samples").to_pylist()), "u1").reshape(-1, TOKENS)
             rows = [np.concatenate(x) for x in zip(held, (batch.column("path").to_numpy(), batch.column("set").to_numpy(), samples))]
             last = np.searchsorted(rows[0], rows[0][-1:])[0] if len(rows[0]) else 0  # its bucket may go on in the next batch
             yield links_of(*(x[:last] for x in rows))
@@ -136,10 +148,10 @@ def _alike(similarity: float):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, TOKENS) for c in ("samples", "first_samples"))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "u1").reshape(-1, TOKENS) for c in ("samples", "first_samples"))
             share = (a == b).mean(axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column("set"), batch.column("first"), pa.array(share >= least), pa.array(share < close)],
-                                             ["set", "first", "alike", "onward"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ("path", "set", "first", "samples")), pa.array(share >= least), pa.array(share < close)],
+                                             ["path", "set", "first", "samples", "alike", "onward"])
 
     return compare
 
@@ -148,32 +160,27 @@ def candidate_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """Links a, b of sets (set, samples) that connect all that are likely to be similar."""
     places, links = sets.mapInArrow(_enter, "set long, path long"), None
     while True:
-        firsts = places.groupBy("path").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
-        met = stored(places.join(firsts.select("path", "first"), "path").where("set != first").distinct(), "met")
-        if links is None:  # most sets are alone from the start; later turns don't move their samples
-            both = met.select("set").union(met.select("first")).distinct()
-            sets = stored(sets.join(both, "set"), "samples")
-        first_samples = sets.select(F.col("set").alias("first"), F.col("samples").alias("first_samples"))
-        judged = stored(met.select("set", "first").distinct().join(sets, "set").join(first_samples, "first")
-                        .mapInArrow(_alike(similarity), "set long, first long, alike boolean, onward boolean"), "judged")
-        found = judged.where("alike").select(F.col("set").alias("a"), F.col("first").alias("b"))
+        buckets = places.groupBy("path").agg(F.min("set").alias("first"), F.count("*").alias("size")).where("size > 1")
+        met = stored(places.join(buckets, "path"), "met")
+        small = met.where(F.col("size") <= SMALL_BUCKET).select("path", "set").join(sets, "set")
+        found = stored(small.repartition("path").sortWithinPartitions("path").mapInArrow(_within(similarity), "a long, b long"), "within")
         links = found if links is None else links.union(found)
-        apart = judged.where("not alike")
-        if apart.isEmpty():
+        large = met.where(F.col("size") > SMALL_BUCKET)
+        if large.isEmpty():
             return links
-        rest = met.join(judged.where("onward"), ["set", "first"])
-        mixed = stored(rest.groupBy("path").agg(F.bool_and("alike").alias("all_alike"), F.count("*").alias("size"))
-                       .where("not all_alike").select("path", "size"), "mixed")
-        places = rest.select("set", "path").join(mixed, "path").join(sets, "set")
-        small = places.where(F.col("size") <= SMALL_BUCKET).select("path", "set", "samples")
-        links = links.union(stored(small.repartition("path").sortWithinPartitions("path").mapInArrow(_within(similarity), "a long, b long"), "within"))
-        if mixed.where(F.col("size") > SMALL_BUCKET).isEmpty():
+        first_samples = large.select("first").distinct().join(sets.toDF("first", "first_samples"), "first")
+        judged = stored(large.join(sets, "set").join(first_samples, "first").mapInArrow(
+            _alike(similarity), "path long, set long, first long, samples binary, alike boolean, onward boolean"), "judged")
+        links = links.union(judged.where("alike and set != first").select(F.col("set").alias("a"), F.col("first").alias("b")).distinct())
+        mixed = stored(judged.groupBy("path").agg(F.bool_and("alike").alias("all_alike"), F.count_if("onward").alias("left"))
+                       .where("not all_alike").select("path", "left"), "mixed")
+        if mixed.isEmpty():
             return links
-        places = places.where(F.col("size") > SMALL_BUCKET).select("set", "path", "samples").mapInArrow(_split, "set long, path long")
+        places = judged.where("onward").join(mixed, "path").select("set", "path", "samples", "left").mapInArrow(_split, "set long, path long")
 
 
 def _exact_links(similarity: float):
-    """Links within each block: for each set the documents it is linked with there, and a linked set of the smallest number."""
+    """Links within each block: for each set the documents it is linked with there, and the smallest set that links connect it with."""
 
     def links_of(rows: list[tuple], texts: list[bytes]) -> pa.RecordBatch:
         left, right, sets, copies = (np.array(c) for c in zip(*rows))
@@ -195,12 +202,12 @@ def _exact_links(similarity: float):
         linked = common >= similarity * (size[a][:, None] + size[b] - common) - 1e-6
         linked &= sets[a][:, None] != sets[b]
         documents = linked @ copies[b]
-        smallest = np.where(linked, sets[b], 2**63 - 1).min(axis=1)
+        smallest = _connected(len(sets), a[np.nonzero(linked)[0]], b[np.nonzero(linked)[1]], sets)
         some = linked.any(axis=1)
         other = linked.any(axis=0) & ~left[b]  # of two different blocks, both sides need their links
         both = lambda x, y: pa.array(np.concatenate([x[some], y[other]]))
         return pa.RecordBatch.from_arrays(
-            [both(sets[a], sets[b]), both(smallest, np.where(linked, sets[a][:, None], 2**63 - 1).min(axis=0)),
+            [both(sets[a], sets[b]), both(smallest[a], smallest[b]),
              both(documents, linked.T @ copies[a])], ["a", "b", "documents"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,8 +254,8 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
     member = (groups.join(blocks, "label").withColumnRenamed("id", "set")
               .withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
               .join(sets.select("set", "copies", "text_key"), "set"))
-    texts = compressed(documents, "text_key")
-    pairs = (texts.join(member, "text_key").dropDuplicates(["set"])
+    texts = compressed(documents, "text_key").dropDuplicates(["text_key"])
+    pairs = (texts.join(member, "text_key")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set", "copies", "packed"))
     links = stored(pairs.repartition("label", "low", "high").sortWithinPartitions("label", "low", "high")
