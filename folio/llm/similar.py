@@ -7,12 +7,14 @@
    it, sometimes two instead of one, so that similar sets keep a path in common while
    others part. The sets of a bucket of at most SMALL_BUCKET are held against each other
    by their samples. In a larger one, all are held against the first set. If some are
-   unlike it, they and all that may still be similar to them are split further.
+   unlike it, they and all that may still be similar to them are split further. Each
+   split parts some similar sets, so that the sets concerned walk further trees then.
 3. Sets found alike form groups, in which exact similarities are computed for all
    pairs, in blocks of bounded size. Links, not pairs, leave a block.
 
 Two sets of just the least similarity share a bucket in one run with chance 0.58, and
-so in RUNS runs with 0.999; more similar ones are found more surely.
+so in RUNS runs with 0.999; more similar ones are found more surely. After splits the
+chance in one run is lower, and the number of runs grows until it makes up for that.
 
 A text of fewer words than an n-gram is one n-gram; one without words is its own. A
 null or empty text is like no other. An empty table gives no rows.
@@ -20,6 +22,7 @@ null or empty text is like no other. An empty table gives no rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,17 +79,30 @@ def _walk(batch: pa.RecordBatch, paths: np.ndarray, of: np.ndarray, levels: int)
     return pa.RecordBatch.from_arrays([batch.column("set").take(pa.array(of)), pa.array(paths.view(np.int64))], ["set", "path"])
 
 
-def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        roots = mix(np.arange(1, RUNS + 1, dtype=np.uint64))
-        yield _walk(batch, np.tile(roots, len(batch)), np.repeat(np.arange(len(batch)), RUNS), FIRST_LEVELS)
+def _runs(levels: int, similarity: float) -> int:
+    """How many runs of so many levels find a pair of that similarity as surely as RUNS runs of FIRST_LEVELS."""
+    def missed(levels: int) -> float:
+        shared = 1.0
+        for _ in range(levels):
+            kept = similarity * shared
+            shared = 0.75 * kept + 0.25 * (1 - (1 - kept) ** 2)  # a path in four forks
+        return 1 - shared
+    return RUNS if similarity >= 1 else math.ceil(RUNS * math.log(missed(FIRST_LEVELS)) / math.log(missed(levels)) - 1e-9)
+
+
+def _enter(first: int, stop: int, levels: int):
+    """Walk the runs from first up to stop from their roots."""
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        roots = mix(np.arange(first + 1, stop + 1, dtype=np.uint64))
+        for batch in batches:
+            yield _walk(batch, np.tile(roots, len(batch)), np.repeat(np.arange(len(batch)), len(roots)), levels)
+
+    return enter
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        small = batch.column("left").to_numpy() <= SMALL_BUCKET  # these are compared outright
-        yield batch.select(["set", "path"]).filter(pa.array(small))
-        batch = batch.filter(pa.array(~small))
         yield _walk(batch, batch.column("path").to_numpy().view(np.uint64), np.arange(len(batch)), LEVELS)
 
 
@@ -158,7 +174,8 @@ def _alike(similarity: float):
 
 def candidate_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links a, b of sets (set, samples) that connect all that are likely to be similar."""
-    places, links = sets.mapInArrow(_enter, "set long, path long"), None
+    place, levels = "set long, path long", FIRST_LEVELS
+    places, links = sets.mapInArrow(_enter(0, RUNS, levels), place), None
     while True:
         buckets = places.groupBy("path").agg(F.min("set").alias("first"), F.count("*").alias("size")).where("size > 1")
         met = stored(places.join(buckets, "path"), "met")
@@ -176,7 +193,14 @@ def candidate_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFram
                        .where("not all_alike").select("path", "left"), "mixed")
         if mixed.isEmpty():
             return links
-        places = judged.where("onward").join(mixed, "path").select("set", "path", "samples", "left").mapInArrow(_split, "set long, path long")
+        onward = judged.where("onward").join(mixed, "path")
+        split = onward.where(F.col("left") > SMALL_BUCKET).select("set", "path", "samples")
+        # All places of a turn are equally deep, and whatever is split now was in each split before.
+        more = _enter(_runs(levels, similarity), _runs(levels + LEVELS, similarity), levels + LEVELS)
+        levels += LEVELS
+        places = (onward.where(F.col("left") <= SMALL_BUCKET).select("set", "path")  # these are compared outright
+                  .union(split.mapInArrow(_split, place))
+                  .union(split.select("set").distinct().join(sets, "set").mapInArrow(more, place)))
 
 
 def _exact_links(similarity: float):
