@@ -87,8 +87,8 @@ class _Blocks(HTMLParser):
             if self.open[i][0] == tag:
                 del self.open[i:]
                 break
-            if tag not in CONTAINERS and self.open[i][0] in CONTAINERS:
-                break  # a stray end tag doesn't close the containers around it
+            if (tag == "p" or tag not in BLOCKS | OTHER) and self.open[i][0] in CONTAINERS:
+                break  # a paragraph or inline element holds no containers, so that its end tag closes none
 
     def handle_data(self, data: str) -> None:
         if data and not self.open[-1][2]:

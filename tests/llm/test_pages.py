@@ -19,6 +19,12 @@ def test_pages_of_a_host_agree_on_the_place(session):
     assert found[9] == "Title\nHi." and found[10] == "" and found[11] == "plain"
 
 
+def test_end_tags_close_what_is_open_inside():
+    for tag in ("nav", "header", "aside", "form", "button"):
+        html = f"<body><{tag}><div>Menu</{tag}><article><p>The text.</p></article></body>"
+        assert article.article_text(html, article.best_path(article.text_blocks(html))) == "The text."
+
+
 def test_archives_keep_each_payload_once(session, tmp_path):
     pages = [(5, "http://b/ 5", "same\r\n\r\nWARC/1.1"), (3, None, "same\r\n\r\nWARC/1.1"), (4, "u", "é"), (6, "u", None), (7, "u", ""), (4, "u", "é")]
     warc.write_archives(session.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
