@@ -7,6 +7,9 @@ with the most votes on a host is then read from all its pages, so that a page
 with an unusually long sidebar or hardly any text doesn't go its own way. A page
 without the winning path is read by its own best one.
 
+Names such as "comments" mark additions, but also wrappers like "page-with-comments".
+Text in marked elements counts less, and is left out unless they hold the best container.
+
 A null or empty html gives an empty text. A null url, or one without a host,
 counts as one host of its own. Ties go to the path that sorts last.
 """
@@ -37,23 +40,39 @@ comment comments complementary consent contentinfo cookie cookies disqus footer
 navigation newsletter notice notices notification overlay pager pagination popup promo promoted promotion recommended
 related replies reply respond search share sharing sidebar signup skip social sponsor sponsored sponsors subscribe
 subscription teaser toolbar tracking widget widgets""".split())
+#: What text counts in the score for each marked element around it.
+MARKED = 0.2
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+Block = tuple[str, str, int, tuple[str, ...]]
+
+
+def _below(path: str, root: str) -> bool:
+    return (path + "/").startswith(root + "/")
+
+
 class _Blocks(HTMLParser):
-    """A page as blocks: each (path of its container, text, characters inside links). Additions are left out."""
+    """A page as blocks: each (path of its container, text, characters inside links, marked elements around it).
+
+    A marked element is given as the path of the outermost container in it that holds the block, itself
+    included; if there is none, as a path that holds nothing. Elements that never hold an article are left out.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, container path, whether it is an addition
-        self.blocks: list[tuple[str, str, int]] = []
+        # Tag, container path, whether it is left out, and the depth of the outermost container in each marked element.
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+        self.blocks: list[Block] = []
         self.text: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         if self.text:
             if text := " ".join("".join(self.text).split()):
-                self.blocks.append((self.open[-1][1], text, self.linked))
+                _, path, _, marks = self.open[-1]
+                steps = path.split("/")
+                self.blocks.append((path, text, self.linked, tuple("/".join(steps[:n + 1]) if n < len(steps) else path + "/" for n in marks)))
             self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -64,18 +83,19 @@ class _Blocks(HTMLParser):
             return
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
-        _, path, other = self.open[-1]
+        _, path, other, marks = self.open[-1]
         about = dict(attrs)
         named = " ".join(about.get(k) or "" for k in ("class", "id", "role"))
         other = (other or tag in OTHER or "hidden" in about or about.get("aria-hidden") == "true"
                  or "display:none" in (about.get("style") or "").replace(" ", "")
-                 or tag == "header" and "article" not in path and "main" not in path
-                 or tag not in ("body", "html", "article", "main") and any(w.lower() in OTHER_WORDS for w in _WORD.findall(named))
-                 or tag == "article" and "comment" in named.lower())
+                 or tag == "header" and "article" not in path and "main" not in path)
+        if (tag not in ("body", "html", "article", "main") and any(w.lower() in OTHER_WORDS for w in _WORD.findall(named))
+                or tag == "article" and "comment" in named.lower()):
+            marks = *marks, path.count("/") + 1
         if tag in CONTAINERS:
             first = re.sub(r"[\d/]+", "", (about.get("class") or "").split(" ")[0])
             path = f"{path}/{tag}.{first}" if first else f"{path}/{tag}"
-        self.open.append((tag, path, other))
+        self.open.append((tag, path, other, marks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -93,12 +113,12 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data and not self.open[-1][2]:
             self.text.append(data)
-            if any(tag == "a" for tag, _, _ in self.open[-3:]):
+            if any(tag == "a" for tag, *_ in self.open[-3:]):
                 self.linked += len(data)
 
 
-def text_blocks(html: str | None) -> list[tuple[str, str, int]]:
-    """Container path, text and linked characters of each block of a page that may belong to its article."""
+def text_blocks(html: str | None) -> list[Block]:
+    """Container path, text, linked characters and marked elements of each block of a page that may belong to its article."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
@@ -106,31 +126,38 @@ def text_blocks(html: str | None) -> list[tuple[str, str, int]]:
     return parser.blocks
 
 
-def best_path(blocks: list[tuple[str, str, int]]) -> str:
-    """The path of the container with the most text that isn't links, or of the article around it."""
+def best_path(blocks: list[Block]) -> str:
+    """The path of the container with the most text that isn't links, or of the article around it.
+
+    If marked elements inside that article hold the container, the way on to the innermost of them follows after "//".
+    """
     scores: dict[str, float] = {}
-    for path, text, linked in blocks:
-        score = len(text) - 2 * linked
+    for path, text, linked, marks in blocks:
+        score = (len(text) - 2 * linked) * MARKED ** len(marks)
         scores[path] = scores.get(path, 0) + score
         above = path.rpartition("/")[0]
         if above:
             scores[above] = scores.get(above, 0) + score / 2
     if not scores:
         return ""
-    steps = max(scores, key=lambda path: (scores[path], path)).split("/")
+    best = root = max(scores, key=lambda path: (scores[path], path))
+    steps = best.split("/")
     for i, step in enumerate(steps):
         if step.partition(".")[0] in ("article", "main"):
-            return "/".join(steps[:i + 1])
-    return "/".join(steps)
+            root = "/".join(steps[:i + 1])
+            break
+    held = max((m for path, _, _, marks in blocks if _below(path, best) for m in marks if _below(best, m)), key=len, default="")
+    return f"{root}/{held[len(root):]}" if len(held) > len(root) else root
 
 
 def article_text(html: str | None, path: str | None) -> str:
     """The blocks below a path, one a line; below the page's own best path if it has none there."""
     blocks = text_blocks(html)
-    for root in (path or "", best_path(blocks)):
-        if lines := [text for at, text, _ in blocks if root and (at == root or at.startswith(root + "/"))]:
+    for found in (path or "", best_path(blocks)):
+        root, inner = found.partition("//")[0], found.replace("//", "/")
+        if lines := [text for at, text, _, marks in blocks if root and _below(at, root) and all(_below(inner, m) for m in marks)]:
             return "\n".join(lines)
-    return "\n".join(text for _, text, _ in blocks)
+    return "\n".join(text for _, text, _, marks in blocks if not marks)
 
 
 def article_texts(pages: DataFrame) -> DataFrame:

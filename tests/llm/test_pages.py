@@ -25,6 +25,18 @@ def test_end_tags_close_what_is_open_inside():
         assert article.article_text(html, article.best_path(article.text_blocks(html))) == "The text."
 
 
+def own_text(html: str) -> str:
+    return article.article_text(html, article.best_path(article.text_blocks(html)))
+
+
+def test_names_of_wrappers_do_not_hide_an_article():
+    text, more = "<p>" + "The text. " * 9 + "</p>", '<div class="comments"><p>First!</p></div><ul class="related"><li>More</ul>'
+    for start in ('<div class="content has-sidebar">', '<div class="no-sidebar"><article>', '<div id="page-with-comments"><main>',
+                  '<article class="with-comments">', '<article><div class="text has-sidebar">', '<ul class="widget"><li><div>'):
+        assert own_text(f"<body>{start}{text}{more}") == ("The text. " * 9).strip(), start
+    assert own_text('<body><p class="notice">Closed.</p></body>') == ""
+
+
 def test_archives_keep_each_payload_once(session, tmp_path):
     pages = [(5, "http://b/ 5", "same\r\n\r\nWARC/1.1"), (3, None, "same\r\n\r\nWARC/1.1"), (4, "u", "é"), (6, "u", None), (7, "u", ""), (4, "u", "é")]
     warc.write_archives(session.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
