@@ -126,8 +126,25 @@ def text_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
+def _with_neighbours(blocks: list[Block], best: str) -> str:
+    """The path of the container around best and the parts of its article beside it.
+
+    Any text beside it that isn't mostly links is such a part, but right below the body, where
+    sites have their own notes, only if there is at least a quarter as much as in the article so far.
+    """
+    texts = [(path, len(text) - 2 * linked) for path, text, linked, marks in blocks
+             if 2 * linked < len(text) and all(_below(best, m) for m in marks)]
+    while above := best.rpartition("/")[0]:
+        inside = sum(n for path, n in texts if _below(path, best))
+        beside = sum(n for path, n in texts if _below(path, above)) - inside
+        if not beside or above.count("/") == 1 and above.startswith("/body") and 4 * beside < inside:
+            break
+        best = above
+    return best
+
+
 def best_path(blocks: list[Block]) -> str:
-    """The path of the container with the most text that isn't links, or of the article around it.
+    """The path of the container with the most text that isn't links, with its neighbours, or of the article around it.
 
     If marked elements inside that article hold the container, the way on to the innermost of them follows after "//".
     """
@@ -140,12 +157,14 @@ def best_path(blocks: list[Block]) -> str:
             scores[above] = scores.get(above, 0) + score / 2
     if not scores:
         return ""
-    best = root = max(scores, key=lambda path: (scores[path], path))
+    best = max(scores, key=lambda path: (scores[path], path))
     steps = best.split("/")
     for i, step in enumerate(steps):
         if step.partition(".")[0] in ("article", "main"):
             root = "/".join(steps[:i + 1])
             break
+    else:
+        root = _with_neighbours(blocks, best)
     held = max((m for path, _, _, marks in blocks if _below(path, best) for m in marks if _below(best, m)), key=len, default="")
     return f"{root}/{held[len(root):]}" if len(held) > len(root) else root
 

@@ -37,6 +37,14 @@ def test_names_of_wrappers_do_not_hide_an_article():
     assert own_text('<body><p class="notice">Closed.</p></body>') == ""
 
 
+def test_an_article_in_several_containers_is_whole():
+    parts = f'<div class="intro">{"Intro. " * 6}</div><div class="text">{"Text. " * 16}</div>'
+    whole = f'{("Intro. " * 6).strip()}\n{("Text. " * 16).strip()}'
+    assert own_text(f'<body><div class="post"><h2>Title</h2>{parts}</div><div>(c) us</div></body>') == f"Title\n{whole}"
+    assert own_text(f"<body>{parts}") == whole
+    assert own_text(f'<body><div class="has-sidebar"><h2>Title</h2>{parts}<div class="sidebar">Buy!</div></div>') == f"Title\n{whole}"
+
+
 def test_archives_keep_each_payload_once(session, tmp_path):
     pages = [(5, "http://b/ 5", "same\r\n\r\nWARC/1.1"), (3, None, "same\r\n\r\nWARC/1.1"), (4, "u", "é"), (6, "u", None), (7, "u", ""), (4, "u", "é")]
     warc.write_archives(session.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
