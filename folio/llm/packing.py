@@ -8,6 +8,7 @@ At the partition's end the open sequences are merged, so that at most one
 sequence of a partition is not full. Memory is bounded by the open sequences
 and the longest document; nothing is shuffled.
 
+Added tokens of the vocabulary, such as <|endoftext|>, keep their own ids where a text names them.
 Every document ends with an end token, so null and empty texts give one token.
 Repeated rows are packed as often as they occur. An empty table gives no rows.
 """
@@ -15,6 +16,7 @@ Repeated rows are packed as often as they occur. An empty table gives no rows.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -48,7 +50,10 @@ class WordTokens(dict):
     def __init__(self, path: str):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.encoding = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self.encoding = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=added)
 
     def __missing__(self, word: str) -> bytes:
         ids = self.whole(" " + word)
@@ -60,6 +65,8 @@ class WordTokens(dict):
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def text(self, text: str) -> bytes:
+        if self.added.search(text):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         if _CUT_SPACE.search(text):  # runs of white space have tokens of their own
             return self.whole(text)
         first, *rest = text.split(" ")
@@ -114,7 +121,8 @@ def pack(documents: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS, ope
 
     ids are the piece's token ids as little-endian 32-bit integers. A piece lies at offset in its
     sequence and begins after start tokens of its document, which has doc_tokens in all, the end
-    token included. vocabulary is the path, on every executor, of a rank file of byte-level tokens.
+    token included. vocabulary is the path, on every executor, of a rank file of byte-level tokens;
+    the .json file of the same name beside it lists the added tokens.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
