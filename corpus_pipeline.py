@@ -14,7 +14,10 @@ from folio.llm.scratch import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in which no language is recognised."""
+    """Drop texts in which no language is recognised; without any labelled text to learn from, only those without a letter."""
+    has_letter = F.col("text").rlike(r"\p{L}")
+    if docs.where(F.col("lang").isNotNull() & has_letter).isEmpty():
+        return docs.where(has_letter)
     whole = docs.select(F.struct("*").alias("document"), "text")
     return (language.predict_language(whole, language.language_profiles(docs))
             .where(F.col("lang_pred") != language.UNKNOWN).select("document.*"))
