@@ -1,12 +1,13 @@
 """Find credentials in texts: known forms, and strings that pass for random.
 
 Known forms are assignments of a secret, access keys and long hexadecimal
-strings. Other long strings of letters and digits are tested for randomness in
+strings. Other long strings with letters are tested for randomness in
 the smallest encoding that they fit: a chi-squared test of the symbols' counts, a
-runs test of high and low symbols and the serial correlation of neighbours. A
+runs test of high and low symbols and the serial correlation of neighbours.
+Strings without digits may be words, which have more vowels than random ones. A
 string is ordinary if the tests together reject randomness. Many strings are
 tested at once, and short ones vary more, so that the level of rejection is set
-for each class of length by the Benjamini-Hochberg rule over the whole corpus: of
+for each class of length, with and without digits, by the Benjamini-Hochberg rule over the whole corpus: of
 those rejected, at most a given share may be random.
 
 Everything is a column expression. A null or empty text has no spans.
@@ -29,9 +30,12 @@ RANDOM = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
 ENCODINGS = {
     "0123456789abcdef": "^[0-9a-f]+$",
     "0123456789ABCDEF": "^[0-9A-F]+$",
+    "abcdefghijklmnopqrstuvwxyz": "^[a-z]+$",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ": "^[A-Z]+$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567": "^[A-Z2-7]+$",
     "0123456789abcdefghijklmnopqrstuvwxyz": "^[a-z0-9]+$",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ": "^[A-Z0-9]+$",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz": "^[A-Za-z]+$",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_": "",
 }
 FALSE_REJECTIONS = 0.01
@@ -88,8 +92,13 @@ def randomness(value: Column) -> Column:
         runs = (turns - (n - 1) / 2) / (F.sqrt(n - 1.0) / 2)
         serial = (number(lambda p: (p.a - middle) * (p.b - middle), pairs)
                   / F.greatest(number(lambda c: F.pow(c - middle, F.lit(2)), x.codes), F.lit(1.0)) * F.sqrt(n.cast("double")))
-        # Three squared scores together, as a normal score by the cube root rule, and its upper tail.
-        score = (F.pow((uniform * uniform + runs * runs + serial * serial) / 3, F.lit(1 / 3)) - (1 - 2 / 27)) / (2 / 27) ** 0.5
+        vowels = lambda s: F.char_length(s) - F.char_length(F.translate(s, "aeiouAEIOU", ""))
+        share = vowels(x.symbols) / k
+        voiced = F.greatest(F.lit(0.0), (vowels(x.value) - n * share) / F.sqrt(n * share * (1 - share)))
+        # The squared scores together, as a normal score by the cube root rule, and its upper tail.
+        normal = lambda squares, m: (F.pow(squares / m, F.lit(1 / 3)) - (1 - 2 / (9 * m))) / (2 / (9 * m)) ** 0.5
+        squares = uniform * uniform + runs * runs + serial * serial
+        score = F.when(x.value.rlike("[0-9]"), normal(squares, 3)).otherwise(normal(squares + voiced * voiced, 4))
         return 1 / (1 + F.exp(F.least(1.5976 * score + 0.07056 * F.pow(score, F.lit(3)), F.lit(600.0))))
 
     coded = lambda x: F.struct(x.value.alias("value"), x.symbols.alias("symbols"), F.transform(
@@ -100,21 +109,21 @@ def randomness(value: Column) -> Column:
 def _tested(documents: DataFrame) -> DataFrame:
     """documents with _forms, the spans of known forms, and _strings, other long strings with their class and level.
 
-    The class is the length's binary logarithm, the level the negative logarithm of the chance that a
+    The class is the length's binary logarithm, and 32 more without digits, the level the negative logarithm of the chance that a
     random string fares worse, in twentieths.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     forms = F.concat(*[_found(text, *form, kind) for kind, form in enumerate(FORMS.values())])
-    strings = F.filter(_found(text, RANDOM, 0, 24, len(FORMS)), lambda s: s.value.rlike("[0-9]") & s.value.rlike("[A-Za-z]"))
+    strings = F.filter(_found(text, RANDOM, 0, 24, len(FORMS)), lambda s: s.value.rlike("[A-Za-z]"))
     level = lambda p: F.least(F.floor(-20 * F.log10(F.greatest(p, F.lit(1e-30)))), F.lit(LEVELS)).cast("int")
     return documents.withColumns({"_forms": forms, "_strings": F.transform(strings, lambda s: F.struct(
         s.start.alias("start"), s.stop.alias("stop"), s.kind.alias("kind"),
-        F.floor(F.log2(F.char_length(s.value))).cast("int").alias("size"), level(randomness(s.value)).alias("level")))})
+        (F.floor(F.log2(F.char_length(s.value))) + F.when(s.value.rlike("[0-9]"), 0).otherwise(32)).cast("int").alias("size"), level(randomness(s.value)).alias("level")))})
 
 
 def _rejected_from(tested: DataFrame, false_rejections: float) -> dict[int, int]:
     """The least level at which strings of each class of length count as ordinary."""
-    counts = tested.select(F.explode("_strings").alias("s")).groupBy("s.size", "s.level").count().collect()  # 32 classes at most
+    counts = tested.select(F.explode("_strings").alias("s")).groupBy("s.size", "s.level").count().collect()  # 64 classes at most
     limits = {}
     for size in {r["size"] for r in counts}:
         own = {r["level"]: r["count"] for r in counts if r["size"] == size}
