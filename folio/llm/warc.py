@@ -20,9 +20,10 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from folio.llm.scratch import shared_folder
+from folio.llm.scratch import shared_folder, stored
 
 RECORDS_PER_FILE = 5000
+SHARES = 32
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = "\r\n\r\n"
 
@@ -69,23 +70,25 @@ def _fields(file: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
-    """Header, HTTP header and payload of each record."""
+def _records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header and payload of each record."""
     while header := _fields(archive):
         end = archive.tell() + int(header["content-length"])
-        yield header, _fields(archive), archive.read(end - archive.tell())
+        _fields(archive)  # of HTTP
+        yield header, archive.read(end - archive.tell())
         archive.read(len(_END))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of a folder: page_id, url, record_type, refers_to, payload_digest, payload_bytes, html.
 
-    html is null for revisits. Their digest and size are those of the payload that they refer to.
+    html is null for revisits. Their digest and size are those of the response that they refer to,
+    and null if it is missing or its payload is not the one that the revisit names.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["page_id", "url", "record_type", "refers_to", "html", "named_digest", "named_bytes"]
-        types = [pa.int64(), *[pa.string()] * 2, pa.int64(), *[pa.string()] * 2, pa.int64()]
+        names = ["page_id", "url", "record_type", "refers_to", "html", "named_digest"]
+        types = [pa.int64(), *[pa.string()] * 2, pa.int64(), *[pa.string()] * 2]
         number = lambda header, name: int(m[0]) if (m := re.search(r"-?\d+", header.get(name, ""))) else None
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
@@ -94,22 +97,35 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for archive in batch.column("content"):
                 rows = []
-                for header, http, payload in _records(gzip.open(pa.BufferReader(archive.as_buffer()))):
+                for header, payload in _records(gzip.open(pa.BufferReader(archive.as_buffer()))):
                     kind = header["warc-type"]
                     rows.append((number(header, "warc-record-id"), header.get("warc-target-uri"), kind, number(header, "warc-refers-to"),
                                  payload.decode() if kind == "response" else None,
-                                 header["warc-payload-digest"].removeprefix("sha1:"), number(http, "content-length")))
+                                 header["warc-payload-digest"].removeprefix("sha1:")))
                     if len(rows) == 500:
                         yield batch_of(rows)
                         rows = []
                 if rows:
                     yield batch_of(rows)
 
-    return (spark.read.format("binaryFile").load(path).select("content")
-            .mapInArrow(parse, "page_id long, url string, record_type string, refers_to long, html string, named_digest string, named_bytes long")
-            .withColumns({"payload_digest": F.coalesce(payload_digest(F.col("html")), "named_digest"),
-                          "payload_bytes": F.coalesce(F.octet_length("html").cast("long"), "named_bytes")})
-            .drop("named_digest", "named_bytes"))
+    records = (spark.read.format("binaryFile").load(path).select("content")
+               .mapInArrow(parse, "page_id long, url string, record_type string, refers_to long, html string, named_digest string")
+               .withColumns({"payload_digest": F.coalesce(payload_digest(F.col("html")), "named_digest"),
+                             "payload_bytes": F.octet_length("html").cast("long")}).drop("named_digest"))
+    return records.where("record_type = 'response'").unionByName(_resolved(stored(records.drop("html"), "records")))
+
+
+def _resolved(records: DataFrame) -> DataFrame:
+    """The revisits among records without html, with digest and size of their responses."""
+    revisits = records.where("record_type != 'response'").drop("payload_bytes").withColumnRenamed("payload_digest", "named")
+    responses = (records.where("record_type = 'response'")
+                 .select(F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("named"), "payload_bytes"))
+    # Very many revisits may refer to one response, so that each response that any refer to is there for SHARES shares of them.
+    found = (revisits.select("refers_to", "named").distinct().join(responses, ["refers_to", "named"]).distinct()
+             .select("*", F.col("named").alias("payload_digest"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")))
+    return (revisits.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int"))
+            .join(found, ["refers_to", "named", "share"], "left").drop("named", "share")
+            .withColumn("html", F.lit(None).cast("string")))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

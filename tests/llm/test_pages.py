@@ -1,6 +1,7 @@
 """Article extraction and web archives, over made-up pages."""
 
 import base64
+import gzip
 import hashlib
 
 from folio.llm import article, warc
@@ -56,3 +57,14 @@ def test_archives_keep_each_payload_once(session, tmp_path):
         payload = html[r["page_id"]].encode()
         assert r["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode() and r["payload_bytes"] == len(payload)
         assert r["record_type"] == "revisit" or r["html"] == html[r["page_id"]]
+
+
+def test_revisits_without_their_response_have_no_payload(session, tmp_path):
+    pages = [(1, "u", "lost"), (2, "u", "lost"), (3, "u", "kept"), (4, "u", "kept")]
+    warc.write_archives(session.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "a"))
+    (tmp_path / "b").mkdir()
+    for i, file in enumerate((tmp_path / "a").glob("*.gz")):
+        damaged = gzip.decompress(file.read_bytes()).replace(b"\r\n\r\nlost", b"\r\n\r\nlast")  # damaged for the test
+        (tmp_path / "b" / f"{i}.gz").write_bytes(gzip.compress(damaged))
+    found = {r["page_id"]: r["payload_bytes"] for r in warc.read_archives(session, str(tmp_path / "b")).collect()}
+    assert found == {1: 4, 2: None, 3: 4, 4: 4}
