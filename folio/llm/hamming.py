@@ -73,22 +73,25 @@ def _file(depth: int):
     choices = [(chunk, np.array(of) + chunk * CHUNK_SYMBOLS)
                for chunk in range(CHUNKS) for of in combinations(range(CHUNK_SYMBOLS), kept)]
 
+    # The last bits of a path say which chunks it has used.
+    bits = np.uint64((1 << CHUNKS) - 1)
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signatures = _signatures(batch.column("signature")).astype(np.uint64)
-            path, used, sets = (batch.column(c).to_numpy() for c in ("path", "used", "set"))
+            path, sets = batch.column("path").to_numpy().view(np.uint64), batch.column("set").to_numpy()
             for chunk in range(CHUNKS):
-                free = np.flatnonzero(used >> chunk & 1 == 0)
+                own = np.uint64(1 << chunk)
+                free = np.flatnonzero(path & own == 0)
                 if not len(free):
                     continue
                 paths = []
                 for number, (of, places) in enumerate(choices):
                     if of == chunk:
                         value = signatures[free][:, places] @ (np.uint64(256) ** np.arange(kept, dtype=np.uint64))
-                        paths.append(mix(mix(path[free].view(np.uint64) + np.uint64(number + 1)) ^ value).view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(paths)), pa.array(np.tile(used[free] | 1 << chunk, len(paths))), pa.array(np.tile(sets[free], len(paths)))],
-                    ["path", "used", "set"])
+                        hashed = mix(mix(path[free] + np.uint64(number + 1)) ^ value)
+                        paths.append((hashed & ~bits | path[free] & bits | own).view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(paths)), pa.array(np.tile(sets[free], len(paths)))], ["path", "set"])
 
     return file
 
@@ -163,10 +166,10 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def close_sets(sets: DataFrame) -> DataFrame:
     """Links a, b that connect all pairs of sets (set, signature) whose signatures differ in at most DISTANCE bytes."""
-    place, links = "path long, used int, set long", None
-    unfiled = sets.select("set", "signature", F.lit(0).cast("long").alias("path"), F.lit(0).alias("used"))
+    place, links = "path long, set long", None
+    unfiled = sets.select("set", "signature", F.lit(0).cast("long").alias("path"))
     for depth in range(DEPTHS):
-        places = unfiled.mapInArrow(_file(depth), place)
+        places = unfiled.mapInArrow(_file(depth), place).repartition("path")  # moved once, for sizes and rows alike
         sizes = places.groupBy("path").agg(F.count("*").alias("size"), F.min("set").alias("first")).where("size > 1")
         met = stored(places.join(sizes, "path"), "met")
         small = F.lit(True) if depth == DEPTHS - 1 else F.col("size") <= SMALL_PLACE
@@ -177,12 +180,12 @@ def close_sets(sets: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         firsts = large.select("first").distinct().join(sets.toDF("first", "first_signature"), "first")
-        held = stored(large.join(sets, "set").join(firsts, "first").select("path", "used", "set", "first", "signature", "first_signature")
+        held = stored(large.join(sets, "set").join(firsts, "first").select("path", "set", "first", "signature", "first_signature")
                       .mapInArrow(_apart, place + ", first long, signature binary, apart int"), "held")
         links = links.union(held.where((F.col("apart") <= DISTANCE) & (F.col("set") != F.col("first"))).select("set", "first").distinct())
         # What is close to a set unlike the first one is itself at least this far from the first.
         far = held.where(F.col("apart") > DISTANCE).groupBy("path").agg((F.min("apart") - DISTANCE).alias("least"))
-        unfiled = stored(held.join(far, "path").where(F.col("apart") >= F.col("least")).select("set", "signature", "path", "used"), "unfiled")
+        unfiled = stored(held.join(far, "path").where(F.col("apart") >= F.col("least")).select("set", "signature", "path"), "unfiled")
         if unfiled.isEmpty():
             break
     return links
@@ -266,7 +269,7 @@ def near_copies(documents: DataFrame, percent: int = PERCENT, shingle_words: int
     groups = components(close_sets(sets.select("set", "signature"))).toDF("set", "label")
     blocks = groups.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     members = stored(groups.join(blocks, "label").join(sets.select("set", "text_key"), "set"), "members")
-    texts = stored(compressed(documents.join(members.select("text_key").distinct(), "text_key", "left_semi"), "text_key")
+    texts = stored(compressed(documents, "text_key").join(members.select("text_key").distinct(), "text_key", "left_semi")
                    .dropDuplicates(["text_key"]), "texts")
     own = F.array(_share("set", "blocks"))
     first = members.select("label", F.explode(F.when(F.col("set") == F.col("label"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)).alias("i"),

@@ -91,19 +91,28 @@ def test_notices_collapse_per_file(spark, tmp_path):
     assert got == {"a.csv": (2, 0), "b.csv": (1, 2)}
 
 
-def test_latest_deltas_fold_over_compacted_bases(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "COMPACT_EVERY", 2)
+def test_live_tables_count_a_booking_once_however_many_files_name_it(spark, tmp_path):
     land, out = str(tmp_path / "landing"), str(tmp_path / "out")
     statuses = ["CONFIRMED", "MODIFIED", "CANCELLED", "CONFIRMED", "NO_SHOW"]
     for i, status in enumerate(statuses):
-        rows = _rows("BKA", 6, status=status, created_at=f"2026-01-0{1 + i} 0{i}:00:00")
-        _write(f"{land}/date=2026010{1 + i}/f{i}.csv", rows, mtime=1_000 * (i + 1))
+        rows = _rows("BKA", 6, status=status, created_at=f"2026-01-0{1 + i // 2} 0{i}:00:00")
+        _write(f"{land}/date=2026010{1 + i}/f{i}.csv", rows + rows[:2], mtime=1_000 * (i + 1))
+        if i == 2:
+            ingest.run_ingest(spark, land, out, properties(spark), channels(spark))
     ingest.run_ingest(spark, land, out, properties(spark), channels(spark))
     fact = ingest.read_stream_fact(spark, out)
-    expected = sorted(map(tuple, latest_ops.latest_booking_state(fact).collect()))
-    assert sorted(map(tuple, ingest.read_stream_latest(spark, out).collect())) == expected
-    assert os.path.isdir(os.path.join(out, "latest_booking", "base", "through=3"))
-    assert all(r["event_count"] == 5 for r in ingest.read_stream_latest(spark, out).collect())
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(ingest.read_stream_latest(spark, out)) == rows(latest_ops.latest_booking_state(fact))
+    assert rows(ingest.read_stream_daily_bookings(spark, out)) == rows(events.daily_bookings(fact))
+    assert rows(ingest.read_stream_channel_mix(spark, out)) == rows(events.channel_mix(fact))
+
+
+def test_live_tables_are_empty_without_a_loaded_file(spark, tmp_path):
+    land, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _write(f"{land}/date=20260101/a.csv", _rows("BKA", 3, status="PENDING"))
+    ingest.run_ingest(spark, land, out, properties(spark), channels(spark))
+    assert [read(spark, out).count() for read in (ingest.read_stream_latest, ingest.read_stream_daily_bookings,
+                                                  ingest.read_stream_channel_mix)] == [0, 0, 0]
 
 
 def test_quotes_commas_and_empty_text_survive_landing(spark, tmp_path):
