@@ -210,7 +210,7 @@ def quarantine_rejects(spark, folder):
     """Every rejected line with its raw text and reasons; also written as CSV per day."""
     rejects = quality.quarantine_rows(_checked(spark, folder))
     wh = warehouse_for(spark, "quarantine_rejects", folder)
-    daily_load.write_quarantine(rejects, wh.quarantine)
+    daily_load.write_quarantine(rejects, wh.quarantine, whole=True)
     return rejects
 
 
@@ -218,7 +218,7 @@ def batch_quality_report(spark, folder):
     """Counts and outcome of each export day, also written to the audit table; logs a
     notice for each halted day."""
     load = gate(_checked(spark, folder))
-    daily_load.write_audit(load, warehouse_for(spark, "batch_quality", folder).audit)
+    daily_load.write_audit(load, warehouse_for(spark, "batch_quality", folder).audit, whole=True)
     for notice in load.halt_notices(DEFAULT_RULES.reject_threshold):
         log.warning(notice)
     return load.audit_frame().orderBy("feed_date")

@@ -1,7 +1,8 @@
 """Batch loading jobs: one export day, a backfill of all days, a date-range reload.
 
-Each job checks its days in one set-based plan (no per-day Spark job), then
-publishes per export day:
+Each job checks its days in one set-based plan (no per-day Spark job). The first pass
+stores the rejects in a staging table, which the next load replaces; the gate's counts and
+the quarantine come from there. Then it publishes per export day:
 
 * the quarantine, as CSV under `quarantine/feed_date=<day>/` (raw text and
   reasons), written before the gate, also for halted days;
@@ -25,7 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT_RULES, LoadRules
-from folio.operators.quality import Dimensions, check_feed, quarantine_rows, legacy_quarantine_rows
+from folio.operators.quality import (
+    Dimensions,
+    check_feed,
+    is_accepted,
+    legacy_quarantine_rows,
+    quarantine_rows,
+)
 from folio.plans.fact import GatedLoad, gate
 from folio.schemas import FACT_COLUMNS, FACT_SCHEMA
 
@@ -55,6 +62,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return posixpath.join(self.root.rstrip("/"), name)
 
+    @property
+    def staging(self) -> str:
+        return self.path("staging")
+
     @property
     def fact(self) -> str:
         return self.path("fact")
@@ -137,6 +148,13 @@ def publish(load: GatedLoad, warehouse: Warehouse, quarantine: DataFrame,
                          [r["feed_date"] for r in load.audit if not r["bad_rows"]])
 
 
+def stage_rejects(checked: DataFrame, path: str) -> DataFrame:
+    """Store the rejected lines and return them as read back."""
+    rejects = checked.filter(~is_accepted())
+    rejects.write.mode("overwrite").parquet(path)
+    return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+
+
 def load_days(raw: DataFrame, properties: DataFrame, channels: DataFrame,
               warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES,
               mode: str = "strict", whole: bool = False) -> GatedLoad:
@@ -148,9 +166,10 @@ def load_days(raw: DataFrame, properties: DataFrame, channels: DataFrame,
     """
     dims = Dimensions.prepare(properties, channels)
     checked = check_feed(raw, dims, rules)
-    load = gate(checked, rules, "date", mode)
-    rejects = (quarantine_rows(checked) if mode == "strict"
-               else legacy_quarantine_rows(checked, rules))
+    rejects = stage_rejects(checked, warehouse.staging)
+    load = gate(checked, rules, "date", mode, stored=(raw, rejects))
+    rejects = (quarantine_rows(rejects) if mode == "strict"
+               else legacy_quarantine_rows(rejects, rules))
     publish(load, warehouse, rejects, whole)
     for notice in load.halt_notices(rules.reject_threshold):
         log.warning(notice)

@@ -33,7 +33,20 @@ class GatedLoad:
     audit: list  # of Row(feed_date, total_rows, good_rows, bad_rows, bad_ratio, outcome)
     loaded_batches: list[str]
     halted_batches: list[str]
-    fact: DataFrame  # fact columns plus feed_date
+    rules: LoadRules = DEFAULT_RULES
+    by: str = "date"
+
+    @property
+    def accepted(self) -> DataFrame:
+        """Accepted rows of the batches that passed, with all that the checks know of them."""
+        if not self.loaded_batches:
+            return self.checked.limit(0)
+        return self.checked.filter(is_accepted() & F.col(self.by).isin(self.loaded_batches))
+
+    @property
+    def fact(self) -> DataFrame:
+        """The accepted rows' fact columns plus feed_date; needs rows checked with enrichment."""
+        return to_fact(self.accepted, self.rules)
 
     def halt_notices(self, threshold: float) -> list[str]:
         """One failure notice per halted batch, naming its counts, ratio and threshold."""
@@ -52,31 +65,35 @@ class GatedLoad:
 
 
 def gate(checked: DataFrame, rules: LoadRules = DEFAULT_RULES, by: str = "date",
-         mode: str = "strict") -> GatedLoad:
-    """Count every batch, decide its outcome and keep accepted rows of loaded batches.
+         mode: str = "strict", stored: tuple[DataFrame, DataFrame] | None = None) -> GatedLoad:
+    """Count every batch and decide its outcome; the counts need no dimension attributes.
 
     mode="strict" counts each rejected line once; mode="legacy" gates on the
     legacy counts (NULL-status rows vanish, double orphans count twice).
-    Accepted rows are the same in both modes.
+    Accepted rows are the same in both modes. stored, if given, is the batches' raw lines and
+    their stored rejects: the counts then come from these and no line is checked again.
     """
+    counted = checked if stored is None else stored[1]
     if mode == "strict":
-        audit = batch_quality(checked, by, rules).orderBy("feed_date").collect()
-        outcomes = {r["feed_date"]: r["outcome"] for r in audit}
+        counts = {r["feed_date"]: (r["total_rows"], r["bad_rows"])
+                  for r in batch_quality(counted, by, rules).collect()}
     elif mode == "legacy":
         if by != "date":
             raise ValueError("legacy accounting is defined per export day")
-        audit = [Row(feed_date=r["feed_date"], total_rows=r["total_rows"],
-                     good_rows=r["total_rows"] - r["reference_bad"], bad_rows=r["reference_bad"],
-                     bad_ratio=r["reference_ratio"], outcome=r["outcome"])
-                 for r in legacy_accounting(checked, rules).orderBy("feed_date").collect()]
-        outcomes = {r["feed_date"]: r["outcome"] for r in audit}
+        counts = {r["feed_date"]: (r["total_rows"], r["reference_bad"])
+                  for r in legacy_accounting(counted, rules).collect()}
     else:
         raise ValueError(f"unknown accounting mode {mode!r}")
-    loaded = sorted(b for b, o in outcomes.items() if o == "loaded")
-    halted = sorted(b for b, o in outcomes.items() if o != "loaded")
-    accepted = checked.filter(is_accepted() & F.col(by).isin(loaded)) if loaded \
-        else checked.limit(0)
-    return GatedLoad(checked, audit, loaded, halted, to_fact(accepted, rules))
+    if stored is not None:
+        lines = stored[0].groupBy(by).agg(F.count(F.lit(1))).collect()
+        counts = {batch: (total, counts.get(batch, (0, 0))[1]) for batch, total in lines}
+    audit = [Row(feed_date=batch, total_rows=total, good_rows=total - bad, bad_rows=bad,
+                 bad_ratio=bad / total,
+                 outcome="halted" if bad / total > rules.reject_threshold else "loaded")
+             for batch, (total, bad) in sorted(counts.items())]
+    loaded = [r["feed_date"] for r in audit if r["outcome"] == "loaded"]
+    halted = [r["feed_date"] for r in audit if r["outcome"] != "loaded"]
+    return GatedLoad(checked, audit, loaded, halted, rules, by)
 
 
 def build_fact(raw: DataFrame, properties: DataFrame, channels: DataFrame,
