@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from folio.config import DEFAULT_RULES
 from folio.operators import latest as latest_ops
 from folio.operators import quality
-from folio.operators.enrich import to_fact
+from folio.operators.enrich import fact_columns, to_fact
 from folio.operators.standardize import stage_typed, with_typed
 from folio.plans import daily_load
 from folio.plans.fact import build_fact, gate
-from folio.reports import approx, events
+from folio.plans.figures import report_figures
+from folio.reports import approx, events, stays
 from folio.schemas import FACT_WIDTHS
-from folio.sources.tables import default_warehouse, read_inputs
+from folio.sources.tables import default_warehouse, read_inputs, read_table
 
 log = logging.getLogger(__name__)
 
@@ -151,6 +152,49 @@ def cancellation_lead_time(spark, folder):
     return events.cancellation_lead_time(fact(spark, folder))
 
 
+def _written(spark, folder, name: str, table: DataFrame) -> DataFrame:
+    """The table stored beside the fact, as read back."""
+    path = warehouse_for(spark, name, folder).path(name)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def booking_history(spark, folder):
+    """Every version of each booking, written as its own table beside the fact."""
+    return _written(spark, folder, "booking_history", stays.booking_history(fact(spark, folder)))
+
+
+def booking_pace(spark, folder):
+    return stays.booking_pace(fact(spark, folder))
+
+
+def earned_revenue_by_stay_month(spark, folder):
+    return stays.earned_revenue_by_stay_month(fact(spark, folder))
+
+
+def guest_lifetime_value(spark, folder):
+    return stays.guest_lifetime_value(fact(spark, folder))
+
+
+def channel_outcomes(spark, folder):
+    return stays.channel_outcomes(fact(spark, folder))
+
+
+def _accepted_stays(spark, folder) -> DataFrame:
+    """Fact columns and property_id of all accepted rows of the days that pass."""
+    raw, properties, channels = read_inputs(spark, folder)
+    load = build_fact(raw, properties, channels)
+    return load.accepted.select(*fact_columns(with_feed_date=False), F.col("t_property_id").alias("property_id"))
+
+
+def property_occupancy(spark, folder):
+    return stays.property_occupancy(_accepted_stays(spark, folder), read_table(spark, folder, "property_rooms"))
+
+
+def double_booked_stays(spark, folder):
+    return stays.double_booked_stays(_accepted_stays(spark, folder))
+
+
 def latest_booking_state(spark, folder):
     """Latest event per booking, written as its own table beside the fact."""
     state = latest_ops.latest_booking_state(fact(spark, folder))
@@ -262,6 +306,14 @@ def backfill_bookings(spark, folder):
     return daily_load.backfill(raw, properties, channels, warehouse_for(spark, "backfill", folder))
 
 
+def report_stored_fact(spark, folder):
+    """Backfill, then answer the standard reports from the fact that this stored."""
+    raw, properties, channels = read_inputs(spark, folder)
+    wh = warehouse_for(spark, "stored_reports", folder)
+    daily_load.backfill(raw, properties, channels, wh)
+    return report_figures(spark, wh)
+
+
 def load_bookings_legacy_gate(spark, folder):
     raw, properties, channels = read_inputs(spark, folder)
     return daily_load.backfill(raw, properties, channels,

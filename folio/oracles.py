@@ -7,8 +7,10 @@ Approximate reports have no entry: their answers are not fixed.
 from __future__ import annotations
 
 from folio.operators import quality_sql as q
+from folio.plans.figures import REPORT_KEYS
 from folio.plans.fact_sql import with_fact, with_file_gate
 from folio.reports import events_sql as e
+from folio.reports import stays_sql as st
 
 _FACT_COLUMNS = ("booking_id, guest_id, property_name, property_type, star_rating, chain_name, "
                  "city, country, country_code, channel_name, channel_type, booking_status, "
@@ -49,6 +51,13 @@ FACT_REPORTS = {
     "current_status_breakdown": e.CURRENT_STATUS_BREAKDOWN_SQL,
     "status_transition_counts": e.STATUS_TRANSITION_COUNTS_SQL,
     "cancellation_lead_time": e.CANCELLATION_LEAD_TIME_SQL,
+    "booking_history": st.BOOKING_HISTORY_SQL,
+    "property_occupancy": st.PROPERTY_OCCUPANCY_SQL,
+    "double_booked_stays": st.DOUBLE_BOOKED_STAYS_SQL,
+    "booking_pace": st.BOOKING_PACE_SQL,
+    "earned_revenue_by_stay_month": st.EARNED_REVENUE_BY_STAY_MONTH_SQL,
+    "guest_lifetime_value": st.GUEST_LIFETIME_VALUE_SQL,
+    "channel_outcomes": st.CHANNEL_OUTCOMES_SQL,
 }
 
 # Datasets written by the dashboard refresh, in refresh order.
@@ -71,10 +80,22 @@ FROM feed_arrivals GROUP BY file_name
 """
 
 
+def _figures(report: str) -> str:
+    """A report's rows as one row per figure, from the keys that `folio.plans.figures` lists."""
+    keys = REPORT_KEYS[report]
+    groups = [f"CAST({k} AS VARCHAR)" for k in keys] + ["NULL"] * (2 - len(keys))
+    others = f"COLUMNS(* EXCLUDE ({', '.join(keys)}))" if keys else "COLUMNS(*)"
+    rows = f"SELECT {', '.join([*keys, f'CAST({others} AS DOUBLE)'])} FROM ({FACT_REPORTS[report]})"
+    return (f"SELECT '{report}' AS report, {groups[0]} AS group_1, {groups[1]} AS group_2, measure, value "
+            f"FROM ({rows}) UNPIVOT INCLUDE NULLS (value FOR measure IN ({others}))")
+
+
 def oracle_queries() -> dict[str, str]:
     out = {name: with_fact(sql) for name, sql in FACT_REPORTS.items()}
     fact_sql = with_fact(f"SELECT {_FACT_COLUMNS} FROM fact")
+    out["report_stored_fact"] = with_fact(" UNION ALL ".join(f"SELECT * FROM ({_figures(r)})" for r in REPORT_KEYS))
     out["backfill_bookings"] = fact_sql
+    out["load_landed_folders"] = fact_sql
     out["reload_date_range"] = fact_sql
     out["copy_fact_to_warehouse"] = fact_sql
     out["load_bookings_legacy_gate"] = with_fact(

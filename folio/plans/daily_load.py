@@ -22,6 +22,7 @@ import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ from folio.operators.quality import (
 )
 from folio.plans.fact import GatedLoad, gate
 from folio.schemas import FACT_COLUMNS, FACT_SCHEMA
+from folio.sources.tables import read_feed_csv
 
 
 log = logging.getLogger(__name__)
@@ -49,6 +51,10 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+class NoStoredFact(RuntimeError):
+    """No load has stored a fact table in this warehouse."""
+
+
 class BatchHalted(RuntimeError):
     """A batch's rejected share is above the threshold; nothing was published."""
 
@@ -200,6 +206,17 @@ def read_fact(spark: SparkSession, warehouse: Warehouse, days: list[str] | None
     return df.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields], *extra)
 
 
+def stored_fact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The stored fact; unlike read_fact, this fails if no load has stored one."""
+    try:
+        spark.read.format("binaryFile").load(warehouse.audit)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise NoStoredFact(f"no fact table is stored in {warehouse.root}; load export days first") from None
+    return read_fact(spark, warehouse)
+
+
 def load_daily_bookings(raw: DataFrame, properties: DataFrame, channels: DataFrame,
                         day: str, warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES,
                         raise_on_halt: bool = True) -> DataFrame:
@@ -227,6 +244,18 @@ def backfill(raw: DataFrame, properties: DataFrame, channels: DataFrame,
     return read_fact(raw.sparkSession, warehouse)
 
 
+def load_landed_folders(spark: SparkSession, landing: str, properties: DataFrame, channels: DataFrame,
+                        warehouse: Warehouse, days: list[str] | None = None,
+                        rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Load export days from the CSV files in their folders `<landing>/date=<day>/`, and return the fact.
+
+    Only the chosen days' folders are read, by default all. Their rows in the fact are replaced, other
+    days' rows stay. Raises MissingColumns before anything is loaded if a header lacks a column.
+    """
+    load_days(read_feed_csv(spark, landing, days), properties, channels, warehouse, rules)
+    return read_fact(spark, warehouse)
+
+
 def reload_date_range(raw: DataFrame, properties: DataFrame, channels: DataFrame,
                       first_day: str, last_day: str, warehouse: Warehouse,
                       rules: LoadRules = DEFAULT_RULES) -> DataFrame:

@@ -97,20 +97,22 @@ SELECT
         WHEN 'wallet' THEN 'Wallet'
         ELSE payment_method END AS payment_method,
     t_created_at AS booking_timestamp,
-    date AS feed_date
+    date AS feed_date, t_property_id AS property_id
 FROM checked JOIN day_outcomes o ON o.feed_date = checked.date
 WHERE NOT rejected AND o.outcome = 'loaded'
 """
 
 
 def with_fact(body: str, gate_sql: str = "SELECT feed_date, outcome FROM day_outcomes_strict") -> str:
-    """Prefix `body` with CTEs `checked`, `day_outcomes` and `fact` (22 columns)."""
+    """Prefix `body` with CTEs `checked`, `day_outcomes`, `fact` (22 columns) and
+    `stays` (these and property_id)."""
     return (
         f"WITH checked AS ({CHECKED_BOOKINGS_SQL}),\n"
         f"day_outcomes_strict AS ({DAY_OUTCOMES_SQL}),\n"
         f"day_outcomes AS ({gate_sql}),\n"
         f"fact_days AS ({BOOKING_FACT_SQL}),\n"
-        "fact AS (SELECT * EXCLUDE (feed_date) FROM fact_days)\n"
+        "stays AS (SELECT * EXCLUDE (feed_date) FROM fact_days),\n"
+        "fact AS (SELECT * EXCLUDE (feed_date, property_id) FROM fact_days)\n"
         f"SELECT * FROM ({body})"
     )
 
@@ -136,6 +138,7 @@ def with_file_gate(body: str) -> str:
         "FROM checked GROUP BY date),\n"
         f"fact_days AS ({BOOKING_FACT_SQL} AND file_name IN "
         "(SELECT file_name FROM file_outcomes WHERE outcome = 'loaded')),\n"
-        "fact AS (SELECT * EXCLUDE (feed_date) FROM fact_days)\n"
+        "stays AS (SELECT * EXCLUDE (feed_date) FROM fact_days),\n"
+        "fact AS (SELECT * EXCLUDE (feed_date, property_id) FROM fact_days)\n"
         f"SELECT * FROM ({body})"
     )

@@ -9,10 +9,13 @@ storage, never on a machine-local folder.
 
 from __future__ import annotations
 
+import csv
 import posixpath
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.schemas import CHANNELS_SCHEMA, FEED_COLUMNS, FEED_SCHEMA, PROPERTIES_SCHEMA
@@ -52,29 +55,63 @@ def read_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
 CSV_READ_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": ""}
 
 
+class MissingColumns(ValueError):
+    """A landed file's header lacks columns of the feed."""
+
+
+def landed_file_name() -> Column:
+    """The export file a row came from: the value of a `file_name=<name>/` folder
+    when files were written into one, else the file's own base name."""
+    from_folder = F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]+)/[^/]*$", 1)
+    return F.when(from_folder != F.lit(""), from_folder).otherwise(F.col("_metadata.file_name"))
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in a CSV file's first line; the rest of the file isn't read."""
+    jvm = spark._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line or ""]), ()))
+
+
 def read_feed_csv(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
-    """The landed export files under `root/date=yyyyMMdd/*.csv`, all columns as text.
+    """The landed export files under `root/date=yyyyMMdd/`, all columns as text.
 
-    Columns are bound by the header's names (every value is read as text,
-    nothing is inferred); a file whose header differs from the others fails
-    the read instead of shifting columns. `date` comes from the folder and
-    `file_name` from the file. With `dates`, only those days' folders are
-    listed and read.
+    Columns are taken by the names in each file's header, whatever their order, and further
+    ones are left out. Line breaks in quoted text stay as they are, but for CRLF in files whose
+    lines end in CRLF, which becomes LF. A header that lacks a column raises MissingColumns before any
+    row is read. `date` comes from the folder and `file_name` from the file. With
+    `dates`, only those days' folders are listed and read.
     """
     from folio.schemas import FEED_FILE_COLUMNS
 
-    reader = (spark.read.option("header", True).option("inferSchema", False)
-              .option("enforceSchema", False).option("mode", "FAILFAST")
-              .options(**CSV_READ_OPTIONS).option("basePath", root))
-    paths = ([posixpath.join(root.rstrip("/"), f"date={d}") for d in dates] if dates
-             else [root])
-    df = reader.csv(paths)
+    paths = [posixpath.join(root.rstrip("/"), f"date={d}") for d in dates] if dates is not None else [root]
+    files = [] if not paths else [r["path"] for r in spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                                  .option("pathGlobFilter", "*.csv").load(paths).select("path").collect()]
+    with ThreadPoolExecutor(16) as pool:
+        headers = dict(zip(files, pool.map(lambda path: _header(spark, path), files)))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path, header in headers.items():
+        if not header:
+            continue  # an empty file
+        if missing := [c for c in FEED_FILE_COLUMNS if c not in header]:
+            raise MissingColumns(f"{path}: the header lacks {', '.join(missing)}")
+        by_header.setdefault(header, []).append(path)
+    if not by_header:
+        return spark.createDataFrame([], FEED_SCHEMA)
     path = F.col("_metadata.file_path")
-    return df.select(
-        *[F.col(f"`{c}`").cast("string").alias(c) for c in FEED_FILE_COLUMNS],
-        F.regexp_extract(path, r"date=([^/]+)/[^/]*$", 1).alias("date"),
-        F.col("_metadata.file_name").alias("file_name"),
-    )
+    groups = [
+        spark.read.schema(", ".join(f"`{c}` string" for c in header))
+        .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").option("multiLine", True)
+        .options(**CSV_READ_OPTIONS).csv(group)
+        .select(*[F.col(f"`{c}`") for c in FEED_FILE_COLUMNS],
+                F.regexp_extract(path, r"/date=([^/]+)/", 1).alias("date"), landed_file_name().alias("file_name"))
+        for header, group in by_header.items()]
+    return reduce(DataFrame.unionByName, groups).select(*FEED_COLUMNS)
 
 
 _SAFE = re.compile(r"[^A-Za-z0-9_.-]+")

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["booking_feed", "properties_dim", "booking_channels_dim", "feed_arrivals"]
+TABLES = ["booking_feed", "properties_dim", "booking_channels_dim", "feed_arrivals", "property_rooms"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
