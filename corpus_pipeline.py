@@ -40,7 +40,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by a mark; no document goes."""
     cleaned = credentials.without_secrets(docs.select(F.struct("*").alias("document"), "text"))
-    cleaned = cleaned.select("document.*", F.col("text").alias("_cleaned")).withColumn("text", F.col("_cleaned")).drop("_cleaned")
+    cleaned = cleaned.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -51,10 +51,10 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def _joined(docs: DataFrame, some: DataFrame, how: str, once: bool = False) -> DataFrame:
     """docs with or without some of them (doc_id, text_key); of rows that repeat both only one, if so asked."""
-    id_ = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id")
-    docs = docs.select("*", id_, F.xxhash64("text").alias("_key"))
-    joined = docs.join(some.select(id_, F.col("text_key").alias("_key")), ["_id", "_key"], how)
-    return (joined.dropDuplicates(["_id", "_key"]) if once else joined).drop("_id", "_key")
+    id_ = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")
+    whole = docs.select(F.struct("*").alias("document"), id_, F.xxhash64("text").alias("text_key"))
+    joined = whole.join(some.select(id_, "text_key"), ["id", "text_key"], how)
+    return (joined.dropDuplicates(["id", "text_key"]) if once else joined).select("document.*")
 
 
 STAGES = [
