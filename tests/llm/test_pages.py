@@ -46,6 +46,36 @@ def test_an_article_in_several_containers_is_whole():
     assert own_text(f'<body><div class="has-sidebar"><h2>Title</h2>{parts}<div class="sidebar">Buy!</div></div>') == f"Title\n{whole}"
 
 
+def test_articles_inside_a_form_and_their_headings_stay():
+    body = f'<h1>Title</h1><p class="teaser">The lead.</p><p>{"The text. " * 9}</p><h2 id="related-work">Related work</h2><p>{"More. " * 9}</p>'
+    whole = f'Title\nThe lead.\n{("The text. " * 9).strip()}\nRelated work\n{("More. " * 9).strip()}'
+    rest = '<nav><a href="/">Home</a></nav><form class="search"><label>Find</label> Search here</form>', '<div class="comments"><p>First!</p></div><footer>(c)</footer>'
+    for start, stop in (("<article>", "</article>"), ('<div class="post">', "</div>")):
+        article_ = f"{rest[0]}{start}{body}{stop}{rest[1]}"
+        assert own_text(f"<body>{article_}") == whole
+        assert own_text(f'<body><form id="aspnetForm" action="/">{article_}</form>') == whole
+    assert own_text(f'<body><form action="/">{body}</form>') == whole
+
+
+def test_a_title_in_a_header_belongs_to_its_article():
+    text = ("The text. " * 9).strip()
+    for article_ in (f"<header><h1>Title</h1></header><p>{text}</p>", f'<header><h1>Title</h1></header><div class="body"><p>{text}</p></div>'):
+        assert own_text(f'<body><header><h1>Site</h1></header><div class="post">{article_}</div>') == f"Title\n{text}"
+    site = '<header><h1><a href="/">Site</a></h1></header>', '<header><h2>Site</h2><nav><a href="/">Home</a></nav></header>'
+    for header in site:
+        assert own_text(f'<body><div class="page">{header}<div class="post"><h1>Title</h1><p>{text}</p></div></div>') == f"Title\n{text}"
+
+
+def test_hosts_with_many_pages_are_shared_out(session, monkeypatch):
+    pages = session.createDataFrame([(i, f"http://a.example/{i}", page(f"<p>Text {i}</p>"), 5, "x") for i in range(20)],
+                                    "page_id long, url string, html string, host int, text string")
+    texts = lambda: {r["page_id"]: (r["text"], r["host"]) for r in article.article_texts(pages).collect()}
+    few = texts()
+    monkeypatch.setattr(article, "FEW_HOSTS", 0)
+    assert texts() == few == {i: (f"Title\nText {i}", 5) for i in range(20)}
+    assert article.article_texts(pages.limit(0)).count() == 0
+
+
 def test_archives_keep_each_payload_once(session, tmp_path):
     pages = [(5, "http://b/ 5", "same\r\n\r\nWARC/1.1"), (3, None, "same\r\n\r\nWARC/1.1"), (4, "u", "é"), (6, "u", None), (7, "u", ""), (4, "u", "é")]
     warc.write_archives(session.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
