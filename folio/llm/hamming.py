@@ -42,6 +42,7 @@ DISTANCE = 25
 DEPTHS = CHUNKS - DISTANCE // CHUNK_SYMBOLS
 SMALL_PLACE = 20_000
 BLOCK_SETS = 500
+FILTER_BITS = 25
 
 _i = np.arange(SYMBOLS, dtype=np.uint64)
 _MASKS, _FACTORS = mix(_i + np.uint64(1 << 40)), mix(_i + np.uint64(1 << 41)) | np.uint64(1)
@@ -240,6 +241,23 @@ def _linked_in_full(members: DataFrame, texts: DataFrame, percent: int, shingle_
                   .mapInArrow(_full_links(percent, shingle_words), "a long, b long").distinct(), "full")
 
 
+def _likely_among(table: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Rows of table whose hashed key is among keys, and a few others: a bit table of fixed size tells, so that the others needn't be moved."""
+    slot = F.shiftrightunsigned(name, 64 - FILTER_BITS)
+    words = keys.groupBy(F.shiftright(slot, 5).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned({name}, {64 - FILTER_BITS}) & 31))")).alias("bits"))
+    found, known = words.toArrow(), np.zeros(1 << FILTER_BITS - 5, "<u4")
+    known[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    shared = table.sparkSession.sparkContext.broadcast(known)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(name).to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+            yield batch.filter(pa.array(shared.value[at >> np.uint64(5)] >> (at & np.uint64(31)).astype("u4") & 1 == 1))
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema)
+    return table.mapInArrow(keep, fields)
+
+
 def _share(of: str, shares: str):
     return F.pmod(F.xxhash64(of), F.col(shares)).cast("int")
 
@@ -269,7 +287,8 @@ def near_copies(documents: DataFrame, percent: int = PERCENT, shingle_words: int
     groups = components(close_sets(sets.select("set", "signature"))).toDF("set", "label")
     blocks = groups.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     members = stored(groups.join(blocks, "label").join(sets.select("set", "text_key"), "set"), "members")
-    texts = stored(compressed(documents, "text_key").join(members.select("text_key").distinct(), "text_key", "left_semi")
+    texts = stored(compressed(_likely_among(documents.select("text_key", "text"), members, "text_key"), "text_key")
+                   .join(members.select("text_key").distinct(), "text_key", "left_semi")
                    .dropDuplicates(["text_key"]), "texts")
     own = F.array(_share("set", "blocks"))
     first = members.select("label", F.explode(F.when(F.col("set") == F.col("label"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)).alias("i"),
