@@ -26,7 +26,8 @@ def available() -> list[str]:
     names += ["partitioned_fact_export", "refresh_dashboard_datasets",
               "merge_latest_booking_daily", "ingest_booking_files", "dedupe_arrival_notices"]
     return sorted(set(names) - {"fact", "warehouse_for", "build_fact", "default_warehouse",
-                                "read_inputs", "stage_typed", "with_typed", "to_fact",
+                                "read_inputs", "read_table", "stage_typed", "with_typed", "to_fact",
+                                "fact_columns", "gate", "report_figures",
                                 "DataFrame", "SparkSession"})
 
 
