@@ -27,16 +27,16 @@ class LoadRules:
     """Everything the load checks and maps, with the booking feed's defaults.
 
     broadcast_limit_bytes caps the measured size of a dimension that may be
-    broadcast to every task; a larger dimension is joined by shuffle, with
-    its most frequent keys split off and broadcast on their own.
-    hot_key_share is the share of feed rows from which a key counts as hot.
+    broadcast to every task; a larger dimension is joined by shuffle.
+    key_shares is the number of tasks that the rows of one key are then dealt over,
+    and so how often the dimension is repeated.
     """
 
     allowed_statuses: tuple[str, ...] = ALLOWED_STATUSES
     payment_labels: dict[str, str] = field(default_factory=lambda: dict(PAYMENT_LABELS))
     reject_threshold: float = REJECT_THRESHOLD
     broadcast_limit_bytes: int = 64 * 1024 * 1024
-    hot_key_share: float = 0.001
+    key_shares: int = 32
 
 
 DEFAULT_RULES = LoadRules()

@@ -2,10 +2,10 @@
 
 A dimension is profiled once (rows, measured bytes, repeated keys). When its
 measured size is under the broadcast limit it is broadcast and the feed is
-never shuffled. Otherwise the feed's hot keys are found with one partial
-aggregate, their rows are joined against a broadcast of just those dimension
-rows, and the remaining rows use a shuffle join, so one dominant key cannot
-pile into a single task.
+never shuffled. Otherwise both sides are shuffled by key and share: the rows of
+each key, and those without one, are dealt over a fixed number of shares, and the
+dimension is there for each. One dominant key cannot pile into a single task, and
+the feed is read once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+SHARE = "_key_share"
+
+
 class DuplicateDimensionKeyError(ValueError):
     """A dimension key occurs on more than one row, which would multiply fact rows."""
 
@@ -90,22 +93,6 @@ def require_unique_keys(dim: DataFrame, key: str, name: str,
     return profile
 
 
-def hot_keys(df: DataFrame, key: str, share: float, limit: int = 10_000) -> list:
-    """Keys holding at least `share` of the rows; at most 1/share of them exist.
-
-    One partial aggregate over the key column; only the few qualifying keys
-    reach the driver.
-    """
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(total * share))
-    rows = (df.filter(F.col(key).isNotNull()).groupBy(key).count()
-            .filter(F.col("count") >= threshold)
-            .orderBy(F.col("count").desc()).limit(limit).collect())
-    return [r[key] for r in rows]
-
-
 def attach_dimension(
     df: DataFrame,
     dim: DataFrame,
@@ -115,7 +102,7 @@ def attach_dimension(
     marker: str,
     profile: DimensionProfile,
     broadcast_limit_bytes: int,
-    hot_key_share: float,
+    key_shares: int,
 ) -> DataFrame:
     """Left-join the dimension's attributes onto `df`, plus a `marker` column
     that is true when the key was found (NULL otherwise)."""
@@ -125,11 +112,7 @@ def attach_dimension(
     )
     if profile.measured_bytes <= broadcast_limit_bytes:
         return df.join(F.broadcast(side), on=df_key, how="left")
-    hot = hot_keys(df, df_key, hot_key_share)
-    if not hot:
-        return df.join(side, on=df_key, how="left")
-    key = F.col(df_key)
-    in_hot = key.isin(hot)
-    hot_rows = df.filter(in_hot).join(F.broadcast(side.filter(in_hot)), on=df_key, how="left")
-    cold_rows = df.filter(key.isNull() | ~in_hot).join(side.filter(~in_hot), on=df_key, how="left")
-    return hot_rows.unionByName(cold_rows)
+    # By content, not at random, so that a task that runs again deals its rows as before.
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(key_shares)).cast("int")
+    repeated = side.withColumn(SHARE, F.explode(F.sequence(F.lit(0), F.lit(key_shares - 1))))
+    return df.withColumn(SHARE, share).join(repeated, on=[df_key, SHARE], how="left").drop(SHARE)

@@ -60,14 +60,15 @@ def stage_typed(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_typed(raw: DataFrame, prefix: str = "t_") -> DataFrame:
+def with_typed(raw: DataFrame, prefix: str = "t_", carry: tuple[str, ...] = ()) -> DataFrame:
     """The raw text columns plus a typed copy of each typed column, named prefix+name.
 
     Keeping both lets the quarantine hold the original text while the checks
-    and the fact use the typed values, from one projection.
+    and the fact use the typed values, from one projection. `carry` names further
+    columns to keep.
     """
     exprs = typed_expressions()
     return raw.select(
-        *[F.col(c) for c in FEED_COLUMNS],
+        *[F.col(c) for c in (*FEED_COLUMNS, *carry)],
         *[exprs[c].alias(prefix + c) for c in TYPED_FEED_COLUMNS],
     )

@@ -1,9 +1,10 @@
-"""The shuffle path of dimension lookups (with hot keys split off) gives the
-same rows as the broadcast path."""
+"""The shuffle path of dimension lookups (rows of a key dealt over shares) gives the
+same rows as the broadcast path, and reads the feed once."""
 
 from __future__ import annotations
 
 from folio.config import LoadRules
+from folio.operators import quality
 from folio.plans.fact import build_fact
 from helpers import channels, feed, line, properties
 
@@ -15,8 +16,17 @@ def test_split_join_matches_broadcast(spark):
     props, chans = properties(spark), channels(spark)
     small = build_fact(feed(spark, rows), props, chans)
     forced = build_fact(feed(spark, rows), props, chans,
-                        LoadRules(broadcast_limit_bytes=0, hot_key_share=0.5))
+                        LoadRules(broadcast_limit_bytes=0, key_shares=4))
     a = sorted(map(tuple, small.checked.drop("reasons").collect()), key=str)
     b = sorted(map(tuple, forced.checked.drop("reasons").collect()), key=str)
     assert a == b
     assert small.fact.count() == forced.fact.count() == 43
+
+
+def test_shuffled_lookup_reads_the_feed_once(spark, tmp_path):
+    feed(spark, [line()]).write.parquet(str(tmp_path / "feed"))
+    raw = spark.read.parquet(str(tmp_path / "feed"))
+    dims = quality.Dimensions.prepare(properties(spark), channels(spark))
+    checked = quality.check_feed(raw, dims, LoadRules(broadcast_limit_bytes=0))
+    assert checked._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert [r["accepted"] for r in checked.collect()] == [True]
