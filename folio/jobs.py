@@ -191,6 +191,11 @@ def property_occupancy(spark, folder):
     return stays.property_occupancy(_accepted_stays(spark, folder), read_table(spark, folder, "property_rooms"))
 
 
+def revenue_per_available_room(spark, folder):
+    return stays.revenue_per_available_room(_accepted_stays(spark, folder), read_table(spark, folder, "property_rooms"),
+                                            read_table(spark, folder, "properties_dim"))
+
+
 def double_booked_stays(spark, folder):
     return stays.double_booked_stays(_accepted_stays(spark, folder))
 
@@ -288,6 +293,11 @@ def unknown_dimension_keys(spark, folder):
     return quality.unknown_dimension_keys(with_typed(raw), dims).orderBy("dimension", "key_value")
 
 
+def feed_drift(spark, folder):
+    raw, _, _ = read_inputs(spark, folder)
+    return quality.feed_drift(raw).orderBy("feed_date", "column_name")
+
+
 def late_booking_rows(spark, folder):
     raw, _, _ = read_inputs(spark, folder)
     return quality.late_rows_by_day(with_typed(raw)).orderBy("feed_date")

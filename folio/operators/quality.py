@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT_RULES, LoadRules
@@ -107,14 +107,15 @@ class Dimensions:
 
 
 def check_feed(raw: DataFrame, dims: Dimensions, rules: LoadRules = DEFAULT_RULES,
-               enrich: bool = True) -> DataFrame:
+               enrich: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw text, typed values, dimension attributes and `reasons` for every line.
 
     An empty `reasons` array means the line is accepted. With enrich=False
     only key membership is looked up (against distinct keys), so checks that
-    need no attributes work even when a dimension repeats a key.
+    need no attributes work even when a dimension repeats a key. `carry` names
+    further columns of `raw` to keep.
     """
-    typed = with_typed(raw)
+    typed = with_typed(raw, carry=carry)
     props, chans = dims.properties, dims.channels
     prop_attrs, chan_attrs = PROPERTY_ATTRIBUTES, CHANNEL_ATTRIBUTES
     if not enrich:
@@ -123,11 +124,11 @@ def check_feed(raw: DataFrame, dims: Dimensions, rules: LoadRules = DEFAULT_RULE
         prop_attrs, chan_attrs = [], []
     joined = attach_dimension(
         typed, props, "t_property_id", "property_id", prop_attrs,
-        PROPERTY_FOUND, dims.property_profile, rules.broadcast_limit_bytes, rules.hot_key_share,
+        PROPERTY_FOUND, dims.property_profile, rules.broadcast_limit_bytes, rules.key_shares,
     )
     joined = attach_dimension(
         joined, chans, "t_channel_id", "channel_id", chan_attrs,
-        CHANNEL_FOUND, dims.channel_profile, rules.broadcast_limit_bytes, rules.hot_key_share,
+        CHANNEL_FOUND, dims.channel_profile, rules.broadcast_limit_bytes, rules.key_shares,
     )
     return joined.withColumns({"reasons": reasons_column(rules),
                                "accepted": accepted_column(rules)})
@@ -313,3 +314,43 @@ def oversized_values(fact_rows: DataFrame, widths: dict[str, int]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("oversized_rows"),
              F.max("v.length").cast("int").alias("max_length"))
     )
+
+
+# Feed columns whose mix of values is compared from day to day, and the days before that it is compared with.
+MIXED_COLUMNS = ("channel_id", "status", "room_type", "currency", "payment_method")
+BASELINE_DAYS = 7
+
+
+def feed_drift(raw: DataFrame) -> DataFrame:
+    """Per export day and column: how far the mix of raw values is from that of the week before.
+
+    drift is half the sum of all differences between a value's share of the day and its share
+    of the (up to) BASELINE_DAYS export days before. Rows are counted once per day and value; a
+    day's counts then also go to the days that look back on it. Differences are compared as whole numbers.
+    """
+    raw = raw.filter(F.col("date").isNotNull())
+    by_day = Window.orderBy("date")  # over one row per export day
+    days = raw.groupBy("date").agg(F.count(F.lit(1)).alias("rows")).select(
+        "date", F.collect_list("date").over(by_day.rowsBetween(0, BASELINE_DAYS)).alias("seen_from"), "rows",
+        F.sum("rows").over(by_day.rowsBetween(-BASELINE_DAYS, -1)).alias("rows_before"))
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in MIXED_COLUMNS])
+    counts = (raw.select("date", F.explode(values).alias("v")).groupBy("date", "v.column_name", "v.value")
+              .agg(F.count(F.lit(1)).alias("n")))
+    seen = (counts.join(days.select("date", "seen_from"), "date")
+            .select("column_name", "value", "n", "date", F.explode("seen_from").alias("feed_date")))
+    own = F.col("date") == F.col("feed_date")
+    whole = "decimal(19,0)"
+    shares = (seen.groupBy("feed_date", "column_name", "value")
+              .agg(F.sum(F.when(own, F.col("n")).otherwise(0)).cast(whole).alias("now"),
+                   F.sum(F.when(own, 0).otherwise(F.col("n"))).cast(whole).alias("before"))
+              .join(days.filter("rows_before IS NOT NULL").select(
+                  F.col("date").alias("feed_date"), F.col("rows").cast(whole).alias("rows"),
+                  F.col("rows_before").cast(whole).alias("rows_before")), "feed_date")
+              .withColumn("change", (F.col("now") * F.col("rows_before") - F.col("before") * F.col("rows")).cast("decimal(38,0)")))
+    size = F.abs("change")
+    first = F.min(F.struct((-size).alias("size"), F.col("value").isNull().alias("none"), "value", "change"))
+    pairs = F.first(F.col("rows").cast("double") * F.col("rows_before").cast("double"))
+    return (shares.groupBy("feed_date", "column_name")
+            .agg(F.sum(size).cast("double").alias("sum"), first.alias("top"), pairs.alias("pairs"))
+            .select("feed_date", "column_name", (F.col("sum") / 2 / F.col("pairs")).alias("drift"),
+                    F.col("top.value").alias("top_value"), (F.col("top.change").cast("double") / F.col("pairs")).alias("top_change")))

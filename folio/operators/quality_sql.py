@@ -106,3 +106,28 @@ OVERSIZED_FACT_VALUES_SQL = (
         f"WHERE length({c}) > {w}" for c, w in _WIDTHS)
     + "\n) GROUP BY feed_date, column_name ORDER BY feed_date, column_name"
 )
+
+# The mix of each day's raw values against the seven export days before.
+FEED_DRIFT_SQL = """
+WITH days AS (SELECT date, row_number() OVER (ORDER BY date) AS place, count(*) AS rows FROM booking_feed
+              WHERE date IS NOT NULL GROUP BY date),
+counts AS (
+    SELECT date, column_name, value, count(*) AS n
+    FROM (SELECT date, channel_id, status, room_type, currency, payment_method FROM booking_feed)
+         UNPIVOT INCLUDE NULLS (value FOR column_name IN (channel_id, status, room_type, currency, payment_method))
+    GROUP BY ALL),
+totals AS (SELECT d.date, d.place, d.rows, sum(e.rows) AS rows_before
+           FROM days d JOIN days e ON e.place BETWEEN d.place - 7 AND d.place - 1 GROUP BY ALL),
+changes AS (
+    SELECT t.date AS feed_date, column_name, value, t.rows * t.rows_before AS pairs,
+           coalesce(sum(n) FILTER (c.date = t.date), 0) * t.rows_before
+           - coalesce(sum(n) FILTER (c.date < t.date), 0) * t.rows AS change
+    FROM totals t JOIN days e ON e.place BETWEEN t.place - 7 AND t.place JOIN counts c ON c.date = e.date
+    GROUP BY t.date, column_name, value, t.rows, t.rows_before),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY feed_date, column_name ORDER BY abs(change) DESC, value ASC NULLS LAST) AS place
+           FROM changes)
+SELECT feed_date, column_name, CAST(sum(abs(change)) AS DOUBLE) / 2 / any_value(pairs) AS drift,
+       max(value) FILTER (place = 1) AS top_value,
+       CAST(max(change) FILTER (place = 1) AS DOUBLE) / any_value(pairs) AS top_change
+FROM ranked GROUP BY feed_date, column_name
+"""

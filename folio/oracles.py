@@ -53,6 +53,7 @@ FACT_REPORTS = {
     "cancellation_lead_time": e.CANCELLATION_LEAD_TIME_SQL,
     "booking_history": st.BOOKING_HISTORY_SQL,
     "property_occupancy": st.PROPERTY_OCCUPANCY_SQL,
+    "revenue_per_available_room": st.REVENUE_PER_AVAILABLE_ROOM_SQL,
     "double_booked_stays": st.DOUBLE_BOOKED_STAYS_SQL,
     "booking_pace": st.BOOKING_PACE_SQL,
     "earned_revenue_by_stay_month": st.EARNED_REVENUE_BY_STAY_MONTH_SQL,
@@ -119,6 +120,7 @@ def oracle_queries() -> dict[str, str]:
     out["reject_reason_counts"] = with_fact(q.REJECT_REASON_COUNTS_SQL)
     out["unknown_dimension_keys"] = with_fact(q.UNKNOWN_DIMENSION_KEYS_SQL)
     out["duplicate_dimension_keys"] = q.DUPLICATE_DIMENSION_KEYS_SQL
+    out["feed_drift"] = q.FEED_DRIFT_SQL
     out["late_booking_rows"] = with_fact(q.LATE_BOOKING_ROWS_SQL)
     out["oversized_fact_values"] = with_fact(q.OVERSIZED_FACT_VALUES_SQL, gate_sql=_ALL_DAYS_GATE)
     counts = " UNION ALL ".join(
