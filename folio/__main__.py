@@ -27,7 +27,7 @@ def available() -> list[str]:
               "merge_latest_booking_daily", "ingest_booking_files", "dedupe_arrival_notices"]
     return sorted(set(names) - {"fact", "warehouse_for", "build_fact", "default_warehouse",
                                 "read_inputs", "read_table", "stage_typed", "with_typed", "to_fact",
-                                "fact_columns", "gate", "report_figures",
+                                "fact_columns", "gate", "report_figures", "recover_quarantined",
                                 "DataFrame", "SparkSession"})
 
 

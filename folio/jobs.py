@@ -24,6 +24,7 @@ from folio.operators.standardize import stage_typed, with_typed
 from folio.plans import daily_load
 from folio.plans.fact import build_fact, gate
 from folio.plans.figures import report_figures
+from folio.plans.recovery import recover_quarantined
 from folio.reports import approx, events, stays
 from folio.schemas import FACT_WIDTHS
 from folio.sources.tables import default_warehouse, read_inputs, read_table
@@ -316,6 +317,14 @@ def backfill_bookings(spark, folder):
     return daily_load.backfill(raw, properties, channels, warehouse_for(spark, "backfill", folder))
 
 
+def recover_quarantined_rows(spark, folder):
+    """Backfill, then repair what is only written wrongly; returns the rows that this adds to the fact."""
+    raw, properties, channels = read_inputs(spark, folder)
+    wh = warehouse_for(spark, "recovery", folder)
+    daily_load.backfill(raw, properties, channels, wh)
+    return recover_quarantined(raw, properties, channels, wh)
+
+
 def report_stored_fact(spark, folder):
     """Backfill, then answer the standard reports from the fact that this stored."""
     raw, properties, channels = read_inputs(spark, folder)

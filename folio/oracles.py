@@ -9,6 +9,7 @@ from __future__ import annotations
 from folio.operators import quality_sql as q
 from folio.plans.figures import REPORT_KEYS
 from folio.plans.fact_sql import with_fact, with_file_gate
+from folio.plans.recovery_sql import RECOVERED_ROWS_SQL
 from folio.reports import events_sql as e
 from folio.reports import stays_sql as st
 
@@ -120,6 +121,7 @@ def oracle_queries() -> dict[str, str]:
     out["reject_reason_counts"] = with_fact(q.REJECT_REASON_COUNTS_SQL)
     out["unknown_dimension_keys"] = with_fact(q.UNKNOWN_DIMENSION_KEYS_SQL)
     out["duplicate_dimension_keys"] = q.DUPLICATE_DIMENSION_KEYS_SQL
+    out["recover_quarantined_rows"] = RECOVERED_ROWS_SQL
     out["feed_drift"] = q.FEED_DRIFT_SQL
     out["late_booking_rows"] = with_fact(q.LATE_BOOKING_ROWS_SQL)
     out["oversized_fact_values"] = with_fact(q.OVERSIZED_FACT_VALUES_SQL, gate_sql=_ALL_DAYS_GATE)

@@ -129,7 +129,12 @@ def clear_quarantine(spark: SparkSession, path: str, days: list[str]) -> None:
 
 
 def write_audit(load: GatedLoad, path: str, whole: bool = False) -> None:
-    _overwrite_partitions(load.audit_frame(), path, "feed_date", whole=whole)
+    replace_audit(load.audit_frame(), path, whole)
+
+
+def replace_audit(rows: DataFrame, path: str, whole: bool = False) -> None:
+    """Write audit rows in place of those of the same days, or of all days."""
+    _overwrite_partitions(rows, path, "feed_date", whole=whole)
 
 
 def publish(load: GatedLoad, warehouse: Warehouse, quarantine: DataFrame,
