@@ -6,7 +6,6 @@ from __future__ import annotations
 import posixpath
 import time
 from concurrent.futures import ThreadPoolExecutor
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,12 +91,13 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def merge_latest_daily(spark: SparkSession, warehouse: daily_load.Warehouse,
                        days: list[str]) -> DataFrame:
-    """Merge each loaded export day of the stored fact into a new latest-booking
-    table, one day at a time in ascending order, and return the table."""
-    store = LatestStore(spark, warehouse.path(f"latest_booking/{uuid4()}"))
-    for ordinal, day in enumerate(sorted(days), start=1):
-        store.merge_and_maybe_compact(int(day), daily_load.read_fact(spark, warehouse, [day]),
-                                      ordinal)
+    """Merge each loaded export day of the stored fact into the latest-booking table,
+    one day at a time in ascending order, and return the table. Days that it
+    holds from earlier runs and that aren't given lose their rows."""
+    store = LatestStore(spark, warehouse.path("latest_booking_daily"))
+    fact = daily_load.read_fact_days(spark, warehouse)
+    for day in sorted({int(day) for day in days}.union(store.batches())):
+        store.merge(day, fact.filter(F.col("feed_date") == str(day)) if str(day) in days else fact.limit(0))
     return store.read()
 
 
