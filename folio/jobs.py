@@ -25,7 +25,7 @@ from folio.plans import daily_load
 from folio.plans.fact import build_fact, gate
 from folio.plans.figures import report_figures
 from folio.plans.recovery import recover_quarantined
-from folio.reports import approx, events, stays
+from folio.reports import approx, events, outlook, stays
 from folio.schemas import FACT_WIDTHS
 from folio.sources.tables import default_warehouse, read_inputs, read_table
 
@@ -201,6 +201,18 @@ def double_booked_stays(spark, folder):
     return stays.double_booked_stays(_accepted_stays(spark, folder))
 
 
+def forecast_room_nights(spark, folder):
+    """Forecast from the feed's last export day, halted or not."""
+    raw, properties, channels = read_inputs(spark, folder)
+    accepted = build_fact(raw, properties, channels).accepted.select(
+        *fact_columns(with_feed_date=False), F.col("t_property_id").alias("property_id"), F.to_date("date", "yyyyMMdd").alias("exported"))
+    return outlook.forecast_room_nights(accepted, raw.agg(F.coalesce(F.to_date(F.max("date"), "yyyyMMdd"), F.current_date())).first()[0])
+
+
+def cancellation_risk(spark, folder):
+    return outlook.cancellation_risk(fact(spark, folder))
+
+
 def latest_booking_state(spark, folder):
     """Latest event per booking, written as its own table beside the fact."""
     state = latest_ops.latest_booking_state(fact(spark, folder))

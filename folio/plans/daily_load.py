@@ -36,7 +36,7 @@ from folio.operators.quality import (
 )
 from folio.plans.fact import GatedLoad, gate
 from folio.schemas import FACT_COLUMNS, FACT_SCHEMA
-from folio.sources.tables import read_feed_csv
+from folio.sources.tables import landed_days, read_feed_csv
 
 
 log = logging.getLogger(__name__)
@@ -261,6 +261,17 @@ def load_landed_folders(spark: SparkSession, landing: str, properties: DataFrame
     return read_fact(spark, warehouse)
 
 
+def reload_landed_range(spark: SparkSession, landing: str, properties: DataFrame, channels: DataFrame, first_day: str, last_day: str,
+                        warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Re-run the load for the landed folders of export days first_day..last_day (yyyyMMdd, inclusive).
+
+    No other day's folder is read, and a day whose folder is gone keeps its rows. Returns the fact rows of the days that were reloaded.
+    """
+    days = [day for day in landed_days(spark, landing) if first_day <= day <= last_day]
+    load_days(read_feed_csv(spark, landing, days), properties, channels, warehouse, rules)
+    return read_fact(spark, warehouse, days)
+
+
 def reload_date_range(raw: DataFrame, properties: DataFrame, channels: DataFrame,
                       first_day: str, last_day: str, warehouse: Warehouse,
                       rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -277,4 +288,4 @@ def reload_date_range(raw: DataFrame, properties: DataFrame, channels: DataFrame
 
 
 __all__ = ["BatchHalted", "Warehouse", "load_days", "load_daily_bookings", "backfill",
-           "reload_date_range", "read_fact", "write_quarantine", "FACT_COLUMNS"]
+           "reload_date_range", "reload_landed_range", "read_fact", "write_quarantine", "FACT_COLUMNS"]

@@ -78,6 +78,13 @@ def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line or ""]), ()))
 
 
+def landed_days(spark: SparkSession, root: str) -> list[str]:
+    """The export days that have a folder `root/date=yyyyMMdd/`, in order; the folders aren't opened."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    names = [entry.getPath().getName() for entry in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    return sorted(name.removeprefix("date=") for name in names if name.startswith("date="))
+
+
 def read_feed_csv(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
     """The landed export files under `root/date=yyyyMMdd/`, all columns as text.
 
@@ -142,4 +149,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 __all__ = ["FEED_SCHEMA", "read_table", "read_feed_table", "read_properties", "read_channels",
-           "read_inputs", "read_feed_csv", "default_warehouse", "ensure_checkpoint_dir", "table_path"]
+           "read_inputs", "landed_days", "read_feed_csv", "default_warehouse", "ensure_checkpoint_dir", "table_path"]

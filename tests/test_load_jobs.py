@@ -11,6 +11,7 @@ from folio.config import LoadRules
 from folio.operators import latest as latest_ops
 from folio.plans import daily_load, export
 from helpers import channels, feed, line, properties
+from oracle import normalized
 
 
 def _rows():
@@ -144,6 +145,21 @@ def test_transitions_across_ranges_match_window(spark):
     assert got == expected
 
 
+def test_reload_from_folders_reads_only_the_range(spark, inputs, tmp_path):
+    raw, props, chans = inputs
+    wh, landing = daily_load.Warehouse(str(tmp_path / "wh")), str(tmp_path / "landing")
+    raw.write.options(**daily_load.CSV_WRITE_OPTIONS).option("nullValue", "").partitionBy("date", "file_name").csv(landing)
+    days = sorted(r[0] for r in raw.select("date").distinct().collect())
+    for day in (days[0], "20991231"):  # folders out of the range, whose header would fail the load
+        (tmp_path / "landing" / f"date={day}").mkdir(exist_ok=True)
+        (tmp_path / "landing" / f"date={day}" / "other.csv").write_text("not,an,export\n1,2,3\n")
+    daily_load.backfill(raw, props, chans, wh)
+    before = normalized(map(tuple, daily_load.read_fact_days(spark, wh).collect()))
+    got = daily_load.reload_landed_range(spark, landing, props, chans, days[1], days[-1], wh)
+    assert got.count() == daily_load.read_fact(spark, wh, days[1:]).count() > 0
+    assert normalized(map(tuple, daily_load.read_fact_days(spark, wh).collect())) == before
+
+
 def test_quarantine_csv_keeps_raw_text(spark, tmp_path):
     rows = [line(booking_id="BKQ1", room_type=" Suite ", amount="1,200.00"),
             line(booking_id="BKQ2", status=' "quoted", status ')]
