@@ -1,6 +1,6 @@
 """Write pages as WARC archives that store each payload once, and read them back.
 
-Only the pages' digests are shuffled to find equal payloads. The page with the
+Equal payloads are found by their digests alone. The page with the
 smallest id of those keeps its payload as a response; the others become revisit
 records that refer to it and name its digest and size. Archives are WARC 1.1 files
 under gzip, which Spark's own writer puts into any store that it can reach.
@@ -40,7 +40,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", payload_digest(F.col("html")))
     copies = (pages.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", "first"))
+              .where("n > 1").select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")))
+    # Very many pages may have one payload, so that they are dealt over shares.
+    pages = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int"))
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     size = F.octet_length("html").cast("string")
     page = lambda id_: F.concat(F.lit("<urn:page:"), F.coalesce(id_.cast("string"), F.lit("")), F.lit(">"))
@@ -56,7 +58,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.when(revisit, F.lit(f"WARC-Profile: {IDENTICAL}")),
         F.lit("Content-Type: application/http;msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")))
-    (pages.join(copies, "digest", "left").withColumn("block", block)
+    (pages.join(copies, ["digest", "share"], "left").withColumn("block", block)
      .select(F.concat(header, F.lit(_END), F.col("block")).alias("record"))
      .write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip"))
 
