@@ -6,9 +6,11 @@ import os
 
 import pytest
 
+from folio.plans import daily_load
 from folio.plans.fact import build_fact
 from folio.reports import events
-from folio.sources.tables import read_inputs
+from folio.sources.tables import open_partitions, read_inputs
+from helpers import channels, feed, line, properties
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +46,11 @@ def test_scan_reads_only_needed_columns(load):
     scan = plan[plan.index("ReadSchema"):].split("\n")[0]
     for unused in ("guest_id", "room_type", "currency", "payment_method", "created_at"):
         assert unused not in scan
+
+
+def test_partitioned_writes_do_not_sort_whole_tasks(spark):
+    spark.sql("CREATE TABLE IF NOT EXISTS written_by_day (n BIGINT, day STRING) USING parquet PARTITIONED BY (day)")
+    insert = "EXPLAIN INSERT INTO written_by_day SELECT id, string(id % 3) FROM range(9)"
+    with open_partitions(spark):
+        assert "Sort" not in spark.sql(insert).first()[0]
+    assert "Sort" in spark.sql(insert).first()[0]  # the session is as before
