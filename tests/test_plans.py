@@ -54,3 +54,13 @@ def test_partitioned_writes_do_not_sort_whole_tasks(spark):
     with open_partitions(spark):
         assert "Sort" not in spark.sql(insert).first()[0]
     assert "Sort" in spark.sql(insert).first()[0]  # the session is as before
+
+
+def test_a_load_keeps_no_whole_task_in_memory(spark, tmp_path, monkeypatch):
+    seen, write = [], daily_load._overwrite_partitions
+    monkeypatch.setattr(daily_load, "_overwrite_partitions", lambda *args, **options: (
+        seen.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))), write(*args, **options)))
+    rows = feed(spark, [line(date=f"202601{day:02}") for day in (1, 2, 1, 3)])
+    fact = daily_load.backfill(rows, properties(spark), channels(spark), daily_load.Warehouse(str(tmp_path)))
+    assert fact.count() == 4
+    assert len(seen) == 3 and min(seen) > 3  # quarantine, audit and fact: more open files than days
