@@ -19,6 +19,7 @@ from folio.schemas import (
     PROPERTY_WIDTHS,
     ddl,
 )
+from folio.sources.tables import open_partitions
 
 PROPERTIES_TABLE = "properties_dim"
 CHANNELS_TABLE = "booking_channels_dim"
@@ -69,7 +70,8 @@ def insert_fact_days(fact_days: DataFrame, table: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        ordered.write.insertInto(table, overwrite=True)
+        with open_partitions(spark):
+            ordered.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
