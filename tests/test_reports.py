@@ -120,3 +120,17 @@ def test_approx_reports_within_bounds(spark):
         for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             lo, hi = leads[max(0, int((q - 0.01) * n) - 1)], leads[min(n - 1, int((q + 0.01) * n))]
             assert lo <= r[col] <= hi
+
+
+def test_exact_repeats_tell_apart_rows_whose_joined_text_is_the_same(spark):
+    # Made-up places: the same letters in other columns, and empty text beside none.
+    places = [("Ab", "c"), ("A", "bc"), ("A", "bc"), ("", None), (None, "")]
+    fact = _fact(spark, [{"city": city, "country": country} for city, country in places])
+    (row,) = events.repeated_booking_ids(fact).collect()
+    assert (row["row_count"], row["distinct_statuses"], row["exact_repeats"]) == (5, 1, 1)
+
+
+def test_repeated_ids_do_not_shuffle_whole_rows(spark):
+    plan = events.repeated_booking_ids(_fact(spark, [{}]))._jdf.queryExecution().executedPlan().toString()
+    keys = [part.split("\n")[0] for part in plan.split("Exchange hashpartitioning(")[1:]]
+    assert keys and not any("property_name" in key for key in keys)
