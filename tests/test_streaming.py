@@ -138,3 +138,15 @@ def test_a_stream_that_leaves_files_out_is_an_error(spark, tmp_path):
     with pytest.raises(ingest.IncompleteIngest):  # the checkpoint says that a.csv is done, the new tables don't
         ingest.run_ingest(spark, land, str(tmp_path / "other"), properties(spark), channels(spark),
                           checkpoint=f"{out}/_checkpoint", live_tables=())
+
+
+def test_export_days_are_dealt_over_streams_and_none_is_left_out(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    days = [f"202601{day:02}" for day in range(8, 13)] + ["late"]
+    for i, day in enumerate(days):
+        _write(f"{land}/date={day}/f{i}.csv", _rows(f"BK{i}", 2))
+    ingest.run_ingest(spark, land, out, properties(spark), channels(spark), live_tables=())
+    taken = {lane for lane in os.listdir(f"{out}/_checkpoint") if os.listdir(f"{out}/_checkpoint/{lane}/commits")}
+    assert taken == {f"lane={day[-1]}" for day in days[:-1]} | {"lane=other"}
+    assert {r["feed_date"] for r in ingest.read_file_audit(spark, out).collect()} == set(days)
+    assert ingest.read_stream_fact(spark, out).count() == 2 * len(days)
