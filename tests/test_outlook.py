@@ -132,3 +132,18 @@ def test_risk_is_as_good_as_the_share_of_its_bucket(spark, data_dir):
     usual = bookings.filter(F.col("confirmed_at") <= F.lit(end - dt.timedelta(days=28))).groupBy("bucket").agg(F.avg("outcome").alias("usual"))
     own, plain = bookings.filter("held_out").join(usual, "bucket").agg(squared("risk", "outcome"), squared("usual", "outcome")).first()
     assert own <= 1.005 * plain
+
+
+def test_a_forecast_computes_its_input_only_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    booking = {"booking_id": "BK1", "booking_status": "CONFIRMED", "num_rooms": 1, "property_id": 1, "exported": START,
+               "check_in_date": LAST, "check_out_date": LAST + dt.timedelta(days=3), "booking_timestamp": dt.datetime(2026, 1, 1)}
+    stays = rows(spark, [booking]).mapInArrow(counted, SCHEMA)
+    assert outlook.forecast_room_nights(stays, LAST).count() == 2 * outlook.NIGHTS
+    assert read.value == 2
