@@ -150,3 +150,14 @@ def test_export_days_are_dealt_over_streams_and_none_is_left_out(spark, tmp_path
     assert taken == {f"lane={day[-1]}" for day in days[:-1]} | {"lane=other"}
     assert {r["feed_date"] for r in ingest.read_file_audit(spark, out).collect()} == set(days)
     assert ingest.read_stream_fact(spark, out).count() == 2 * len(days)
+
+
+def test_lines_are_checked_by_the_stream_not_anew_for_each_file(spark, tmp_path, monkeypatch):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    for i in range(2):
+        _write(f"{land}/date=20260101/f{i}.csv", _rows(f"BK{i}", 3))
+    streamed, check = [], ingest.check_feed
+    monkeypatch.setattr(ingest, "check_feed", lambda lines, *rest: streamed.append(lines.isStreaming) or check(lines, *rest))
+    ingest.run_ingest(spark, land, out, properties(spark), channels(spark), live_tables=())
+    assert streamed and all(streamed)
+    assert ingest.read_stream_fact(spark, out).count() == 6
