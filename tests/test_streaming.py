@@ -161,3 +161,14 @@ def test_lines_are_checked_by_the_stream_not_anew_for_each_file(spark, tmp_path,
     ingest.run_ingest(spark, land, out, properties(spark), channels(spark), live_tables=())
     assert streamed and all(streamed)
     assert ingest.read_stream_fact(spark, out).count() == 6
+
+
+def test_files_loaded_again_count_once_in_latest_bookings(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    for i, status in enumerate(["CONFIRMED", "CANCELLED"]):
+        _write(f"{land}/date=2026010{1 + i}/f{i}.csv", _rows("BK", 3, status=status))
+    for checkpoint in ("first", "second"):  # the second run knows of no file that was taken
+        ingest.run_ingest(spark, land, out, properties(spark), channels(spark), live_tables=("latest_booking",),
+                          checkpoint=str(tmp_path / checkpoint))
+    latest = ingest.read_stream_latest(spark, out).collect()
+    assert {(r["booking_status"], r["event_count"]) for r in latest} == {("CANCELLED", 2)} and len(latest) == 3
