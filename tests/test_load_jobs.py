@@ -96,6 +96,15 @@ def test_partitioned_export_round_trip(spark, inputs, tmp_path):
     assert spark.read.parquet(str(tmp_path / "by_day")).count() == fact.count()
 
 
+def test_partitioned_export_takes_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "SORTED_ROWS", 10)
+    raw = feed(spark, [line(booking_id=f"BK{i}", created_at=f"2026-01-01 10:{i // 60:02}:{i % 60:02}") for i in range(200)])
+    fact = daily_load.backfill(raw, properties(spark), channels(spark), daily_load.Warehouse(str(tmp_path / "load")))
+    out = export.write_partitioned_fact(fact, str(tmp_path / "by_day"))
+    assert out.count() == 200
+    assert len(out.inputFiles()) > 15
+
+
 def test_dashboard_refresh_counts(spark, inputs, tmp_path):
     wh = daily_load.Warehouse(str(tmp_path / "wh"))
     fact = daily_load.backfill(*inputs, wh)
