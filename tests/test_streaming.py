@@ -172,3 +172,14 @@ def test_files_loaded_again_count_once_in_latest_bookings(spark, tmp_path):
                           checkpoint=str(tmp_path / checkpoint))
     latest = ingest.read_stream_latest(spark, out).collect()
     assert {(r["booking_status"], r["event_count"]) for r in latest} == {("CANCELLED", 2)} and len(latest) == 3
+
+
+def test_channel_mix_is_current_when_a_later_file_stops_the_load(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    _write(f"{land}/date=20260101/a.csv", _rows("BK", 3), mtime=1_000)
+    _write(f"{land}/date=20260101/b.csv", _rows("BK", 3), header=FEED_FILE_COLUMNS[::-1], mtime=2_000)
+    with pytest.raises(Exception):
+        ingest.run_ingest(spark, land, out, properties(spark), channels(spark), live_tables=("channel_mix",))
+    fact = ingest.read_stream_fact(spark, out)
+    assert fact.count() == 3
+    assert ingest.read_stream_channel_mix(spark, out).collect() == events.channel_mix(fact).collect()
