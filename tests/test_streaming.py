@@ -183,3 +183,12 @@ def test_channel_mix_is_current_when_a_later_file_stops_the_load(spark, tmp_path
     fact = ingest.read_stream_fact(spark, out)
     assert fact.count() == 3
     assert ingest.read_stream_channel_mix(spark, out).collect() == events.channel_mix(fact).collect()
+
+
+def test_files_loaded_again_count_once_in_bookings_per_day(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    _write(f"{land}/date=20260101/a.csv", _rows("BK", 4, created_at="2026-01-01 10:00:00"))
+    for checkpoint in ("first", "second"):  # the second run knows of no file that was taken
+        ingest.run_ingest(spark, land, out, properties(spark), channels(spark), live_tables=("daily_bookings",),
+                          checkpoint=str(tmp_path / checkpoint))
+    assert [tuple(r)[1:] for r in ingest.read_stream_daily_bookings(spark, out).collect()] == [(4, 4)]
