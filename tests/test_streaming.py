@@ -192,3 +192,25 @@ def test_files_loaded_again_count_once_in_bookings_per_day(spark, tmp_path):
         ingest.run_ingest(spark, land, out, properties(spark), channels(spark), live_tables=("daily_bookings",),
                           checkpoint=str(tmp_path / checkpoint))
     assert [tuple(r)[1:] for r in ingest.read_stream_daily_bookings(spark, out).collect()] == [(4, 4)]
+
+
+def test_a_small_file_takes_few_spark_jobs(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    for i in range(2):
+        _write(f"{land}/date=20260101/f{i}.csv", _rows(f"BK{i}", 30) + _rows(f"BX{i}", 1, status="PENDING"))
+    _write(f"{land}/date=20260101/empty.csv", [])
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    process = ingest.BookingFileIngest.process
+
+    def counted(self, checked, batch_id):
+        groups = spark.sparkContext.getLocalProperty("spark.jobGroup.id"), None  # writes side by side have no group
+        before = {job for group in groups for job in tracker.getJobIdsForGroup(group)}
+        process(self, checked, batch_id)
+        jobs.append(len({job for group in groups for job in tracker.getJobIdsForGroup(group)} - before))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ingest.BookingFileIngest, "process", counted)
+        ingest.run_ingest(spark, land, out, properties(spark), channels(spark), live_tables=("daily_bookings",))
+    audit = {tuple(r)[0]: tuple(r)[2:5] for r in ingest.read_file_audit(spark, out).collect()}
+    assert audit == {"f0.csv": (31, 30, 1), "f1.csv": (31, 30, 1)}
+    assert len(jobs) == 3 and max(jobs) <= 4
